@@ -38,27 +38,35 @@ def write_report(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read CSV files with headers, binding columns by header name.
+    """Read CSV files with headers, binding columns by each file's own header.
 
-    Every file's own header line is skipped.  Values are read as text and
-    cast to the declared types; a value that does not parse becomes null.
+    Lines are read positionally together with their file name.  A line that
+    holds every declared column name is a header; its file's data lines take
+    their column positions from it, so files whose columns come in different
+    orders still bind by name.  Values are cast to the declared types; a value
+    that does not parse becomes null.
     """
     raw = (
-        spark.read.option("header", True)
+        spark.read.option("header", False)
         .option("sep", sep)
         .option("multiLine", True)
         .option("escape", '"')
         .csv(path)
+        .withColumn("_file", F.input_file_name())
     )
-    present = set(raw.columns)
+    values = F.array(*[F.col(c) for c in raw.columns if c != "_file"])
+    lines = raw.select("_file", values.alias("_values"))
+    is_header = F.lit(True)
+    for field in schema.fields:
+        is_header = is_header & F.coalesce(F.array_contains("_values", field.name), F.lit(False))
+    headers = lines.filter(is_header).select("_file", F.col("_values").alias("_names")).dropDuplicates(["_file"])
+    data = lines.filter(~is_header).join(headers, "_file", "inner")
     cols = []
     for field in schema.fields:
-        if field.name in present:
-            c = F.col(f"`{field.name}`")
-            cols.append((c if isinstance(field.dataType, T.StringType) else c.try_cast(field.dataType)).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+        pos = F.array_position("_names", F.lit(field.name))
+        v = F.get(F.col("_values"), (pos - 1).cast("int"))
+        cols.append((v if isinstance(field.dataType, T.StringType) else v.try_cast(field.dataType)).alias(field.name))
+    return data.select(*cols)
 
 
 def write_records(df: DataFrame, path: str, sep: str = RECORD_SEPARATOR) -> None:
