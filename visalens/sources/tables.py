@@ -68,6 +68,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """Path pattern for a file stream over table ``name``.
+
+    A file stream watches a folder; the trailing glob lets the table be one
+    Parquet file or a folder of part files, and new parts are picked up.
+    """
+    return table_path(data_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visalens.session import checkpoint_root
 from visalens.sources.salary_pages import ingest_salary_pages
-from visalens.sources.tables import SALARY_PAGES, table_path
+from visalens.sources.tables import SALARY_PAGES, stream_source
 
 
 def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -47,6 +47,6 @@ def salary_page_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = os.path.join(checkpoint_root(spark), "salary_page_stream_ingest", uuid.uuid4().hex)
     filings_dir, ckpt = os.path.join(run, "filings"), os.path.join(run, "checkpoint")
-    query = start_page_stream(spark, table_path(data_dir, "salary_pages"), filings_dir, ckpt)
+    query = start_page_stream(spark, stream_source(data_dir, "salary_pages"), filings_dir, ckpt)
     query.awaitTermination()
     return spark.read.parquet(filings_dir)

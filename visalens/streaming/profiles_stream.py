@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from visalens.operators.profiles import MASKS, merge_profiles, profile_rows
 from visalens.session import checkpoint_root
 from visalens.sources.postings import decode_postings
-from visalens.sources.tables import POSTINGS_RAW, table_path
+from visalens.sources.tables import POSTINGS_RAW, stream_source
 
 
 def profile_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -77,6 +77,6 @@ def posting_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = os.path.join(checkpoint_root(spark), "posting_stream_profiles", uuid.uuid4().hex)
     table_dir, ckpt = os.path.join(run, "profiles"), os.path.join(run, "checkpoint")
-    query = start_profile_stream(spark, table_path(data_dir, "postings_raw"), table_dir, ckpt)
+    query = start_profile_stream(spark, stream_source(data_dir, "postings_raw"), table_dir, ckpt)
     query.awaitTermination()
     return current_profiles(spark, table_dir)
