@@ -52,10 +52,12 @@ def clean_petitions(raw: DataFrame) -> DataFrame:
 
     Tax id, city and zip are dropped first, so rows differing only there
     merge in the de-duplication.  Names and states keep their exact text.
-    The de-duplication is the only shuffle; it is partially aggregated on
+    The de-duplication is the only shuffle; it is a distinct aggregate, so
+    later filters on its columns (such as the study years) reach the scan,
+    and it is partially aggregated on
     the map side, so a dominant employer does not gather into one task.
     """
-    return repair_states(_parsed(_complete(raw)).dropDuplicates())
+    return repair_states(_parsed(_complete(raw)).distinct())
 
 
 def petition_row_funnel(raw: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def petition_row_funnel(raw: DataFrame) -> DataFrame:
         F.count_if(complete_cond).alias("complete"),
         F.count_if(parsed_cond).alias("parsed"),
     )
-    distinct = _parsed(_complete(raw)).dropDuplicates()
+    distinct = _parsed(_complete(raw)).distinct()
     tail = distinct.agg(
         F.count(F.lit(1)).alias("distinct"),
         F.count_if(F.col("state").rlike(STATE_CODE_PATTERN)).alias("valid_state"),
