@@ -124,8 +124,15 @@ def key_sql(expr: str, rules: KeyRules = JOIN) -> str:
 
 
 def alias_sql(expr: str, brands: tuple[str, ...] = BRANDS) -> str:
-    """A key containing a known brand becomes that brand (first match wins)."""
-    return case_first([(f"contains({expr}, {quote(b)})", quote(b)) for b in brands], expr)
+    """A key containing a known brand becomes that brand (first match wins).
+
+    The key is bound once to a lambda variable: the test list reads it ten
+    times, and writing the key expression itself into every test would let
+    the optimizer copy the whole regular-expression chain into each one when
+    it pushes filters or null checks below the step that computes the key.
+    """
+    tests = case_first([(f"contains(k, {quote(b)})", quote(b)) for b in brands], "k")
+    return f"element_at(transform(array({expr}), k -> {tests}), 1)"
 
 
 def employer_key(col: str, rules: KeyRules = JOIN) -> Column:

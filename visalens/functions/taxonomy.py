@@ -140,6 +140,7 @@ def encode(text: str, tags: tuple[Tag, ...], lowered: str | None = None) -> Colu
 
 
 def has_bit_sql(mask: str, bit: int) -> str:
+    """SQL test of one bit of the mask expression or column name ``mask``."""
     return f"(shiftright({mask}, {bit}) & 1) = 1"
 
 

@@ -21,9 +21,25 @@ from visalens.sources.postings import decode_postings
 MASKS = ("language_mask", "skill_mask", "degree_mask")
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan gives fewer splits.
+
+    Tagging runs dozens of regular expressions over long texts, so it is CPU
+    bound.  A table stored as a few large files gives a few scan tasks; in
+    that case one round-robin shuffle spreads the work over every core.  A
+    large table already arrives in many splits and is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def tag_postings(postings: DataFrame) -> DataFrame:
     """Add the three tag masks to decoded postings (one pass over the text)."""
-    lowered = postings.withColumn("_lower", F.lower("description"))
+    lowered = spread_for_cpu(postings).withColumn("_lower", F.lower("description"))
     return lowered.withColumns({
         "language_mask": TX.encode("description", TX.LANGUAGES, "_lower"),
         "skill_mask": TX.encode("description", TX.SKILLS, "_lower"),
@@ -34,7 +50,8 @@ def tag_postings(postings: DataFrame) -> DataFrame:
 def posting_mask(postings: DataFrame, mask: str) -> DataFrame:
     """Per decoded posting: title, company, source file and one mask."""
     taxonomy = {"language_mask": TX.LANGUAGES, "skill_mask": TX.SKILLS, "degree_mask": TX.DEGREES}[mask]
-    return postings.select("title", "company", "source_file", TX.encode("description", taxonomy).alias(mask))
+    spread = spread_for_cpu(postings)
+    return spread.select("title", "company", "source_file", TX.encode("description", taxonomy).alias(mask))
 
 
 def profile_rows(postings: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from visalens.functions import employer_keys as K
 from visalens.functions import taxonomy as TX
 from visalens.functions.roles import harmonized_role
+from visalens.functions.sql_text import quote
 
 YEARS_IN_STUDY = 8  # the approval studies divide by a fixed eight fiscal years
 
@@ -42,58 +43,62 @@ def petition_profile_join(totals: DataFrame, profiles: DataFrame, aliases: bool
     )
 
 
-def language_tags() -> list[tuple[str, str | None, Column]]:
-    return [(t.name, None, TX.has_bit("language_mask", i)) for i, t in enumerate(TX.LANGUAGES)]
+TagList = Sequence[tuple[str, str | None, str]]
 
 
-def skill_tags() -> list[tuple[str, str | None, Column]]:
-    return [(t.name, t.group, TX.has_bit("skill_mask", i)) for i, t in enumerate(TX.SKILLS)]
+def language_tags() -> list[tuple[str, str | None, str]]:
+    """(name, group, SQL condition on the masks) per language."""
+    return [(t.name, None, TX.has_bit_sql("language_mask", i)) for i, t in enumerate(TX.LANGUAGES)]
 
 
-def skill_group_tags() -> list[tuple[str, str | None, Column]]:
-    return [(g, None, TX.has_group("skill_mask", TX.SKILLS, g)) for g in TX.SKILL_GROUPS]
+def skill_tags() -> list[tuple[str, str | None, str]]:
+    return [(t.name, t.group, TX.has_bit_sql("skill_mask", i)) for i, t in enumerate(TX.SKILLS)]
 
 
-def per_key_tag_counts(keyed: DataFrame, tags: Sequence[tuple[str, str | None, Column]], keys: Sequence[str]) -> DataFrame:
-    """Per key: how many profiles carry each tag (columns t0, t1, ...)."""
-    return keyed.groupBy(*keys).agg(*[F.count_if(cond).cast("long").alias(f"t{j}") for j, (_, _, cond) in enumerate(tags)])
+def skill_group_tags() -> list[tuple[str, str | None, str]]:
+    return [(g, None, f"(skill_mask & {TX.group_bits(TX.SKILLS, g)}L) != 0") for g in TX.SKILL_GROUPS]
 
 
-def per_key_tag_flags(keyed: DataFrame, tags: Sequence[tuple[str, str | None, Column]], keys: Sequence[str]) -> DataFrame:
-    """Per key: 1 when any profile carries the tag, else 0 (masks combined by OR)."""
-    return keyed.groupBy(*keys).agg(
-        *[F.max(F.when(cond, 1).otherwise(0)).cast("long").alias(f"t{j}") for j, (_, _, cond) in enumerate(tags)]
-    )
+def tag_rows(tags: TagList, level: str | None = None) -> Column:
+    """Array of (level, tag, skill_group) structs for the tags a row carries."""
+    lvl = quote(level) if level else "CAST(NULL AS STRING)"
+    items = []
+    for name, group, cond in tags:
+        grp = quote(group) if group else "CAST(NULL AS STRING)"
+        items.append(f"CASE WHEN {cond} THEN named_struct('level', {lvl}, 'tag', {quote(name)}, 'skill_group', {grp}) END")
+    return F.expr(f"filter(array({', '.join(items)}), x -> x IS NOT NULL)")
+
+
+def per_key_tag_counts(keyed: DataFrame, tags: TagList, keys: Sequence[str], level: str | None = None) -> DataFrame:
+    """Per key and tag: how many profiles carry the tag (rows without tags vanish)."""
+    exploded = keyed.select(*keys, F.inline(tag_rows(tags, level)))
+    return exploded.groupBy(*keys, "level", "tag", "skill_group").agg(F.count(F.lit(1)).alias("n"))
 
 
 def approvals_by_tag(
     totals: DataFrame,
     profiles: DataFrame,
-    tags: Sequence[tuple[str, str | None, Column]],
+    tags: TagList,
     tag_col: str,
     aliases: bool = False,
     once_per_employer: bool = False,
     n_years: int = YEARS_IN_STUDY,
     with_group: bool = False,
 ) -> DataFrame:
-    """Initial approvals per year that go with each tag, through shared employer keys."""
-    keyed = keyed_profiles(profiles, aliases)
-    per_key = (per_key_tag_flags if once_per_employer else per_key_tag_counts)(keyed, tags, ["employer"])
+    """Initial approvals per year that go with each tag, through shared employer keys.
+
+    Each employer gives its approvals once per (matching profile, tag), or
+    once per tag with ``once_per_employer``; the profile side is first
+    counted per (key, tag), so the join meets one row per key and tag.
+    """
+    per_key = per_key_tag_counts(keyed_profiles(profiles, aliases), tags, ["employer"])
+    if once_per_employer:
+        per_key = per_key.withColumn("n", F.lit(1).cast("long"))
     joined = totals.filter(F.col("employer") != F.lit("")).join(per_key, "employer", "inner")
-    sums = joined.agg(
-        *[F.sum(F.col("initial_approvals") * F.col(f"t{j}")).alias(f"a{j}") for j in range(len(tags))],
-        *[F.sum(F.col(f"t{j}")).alias(f"n{j}") for j in range(len(tags))],
+    out = joined.groupBy("skill_group", "tag").agg(
+        (F.sum(F.col("initial_approvals") * F.col("n")).cast("double") / F.lit(float(n_years))).alias("approvals_per_year")
     )
-
-    def row(j: int, name: str, group: str | None) -> Column:
-        fields = [F.lit(group).cast("string").alias("skill_group")] if with_group else []
-        fields += [F.lit(name).alias(tag_col), F.col(f"a{j}").alias("approvals"), F.col(f"n{j}").alias("pairs")]
-        return F.struct(*fields)
-
-    rows = F.array(*[row(j, name, group) for j, (name, group, _) in enumerate(tags)])
-    long = sums.select(F.inline(rows)).filter(F.col("pairs") > 0)
-    out = long.withColumn("approvals_per_year", F.col("approvals").cast("double") / F.lit(float(n_years)))
-    cols = (["skill_group"] if with_group else []) + [tag_col, "approvals_per_year"]
+    cols = (["skill_group"] if with_group else []) + [F.col("tag").alias(tag_col), "approvals_per_year"]
     return out.select(*cols)
 
 
@@ -151,22 +156,18 @@ def salary_stats_by_tag(clean_filings: DataFrame, profiles: DataFrame) -> DataFr
     """Pairs, distinct salaries, median and mean salary per (level, tag).
 
     A filing meets every profile of its (key, role); per key the number of
-    profiles carrying a tag is its weight.  Filings are aggregated to
-    (level, tag, salary) with summed weights, so the statistics never see
-    the pair product; the median uses ``percentile`` with a frequency.
+    profiles carrying a tag is its weight.  Filings meet those per-key counts
+    (many to one), are summed to (level, tag, salary) weights on the map side,
+    and the statistics use them, so the pair product is never built; the
+    median is ``percentile`` with a frequency.
     """
-    all_tags = [(lvl, name, cond) for lvl, fn in LEVELS for name, _, cond in fn()]
-    tag_triples = [(name, None, cond) for _, name, cond in all_tags]
-    per_key = per_key_tag_counts(keyed_profile_roles(profiles), tag_triples, ["employer", "role"])
+    keyed = keyed_profile_roles(profiles)
+    per_key = None
+    for level, fn in LEVELS:
+        part = per_key_tag_counts(keyed, fn(), ["employer", "role"], level)
+        per_key = part if per_key is None else per_key.unionByName(part)
     filings = keyed_filings(clean_filings).join(per_key, ["employer", "role"], "inner")
-    weighted = filings.select(
-        "base_salary",
-        F.inline(F.array(*[
-            F.struct(F.lit(lvl).alias("level"), F.lit(name).alias("tag"), F.col(f"t{j}").alias("w"))
-            for j, (lvl, name, _) in enumerate(all_tags)
-        ])),
-    ).filter(F.col("w") > 0)
-    per_salary = weighted.groupBy("level", "tag", "base_salary").agg(F.sum("w").cast("long").alias("w"))
+    per_salary = filings.groupBy("level", "tag", "base_salary").agg(F.sum("n").cast("long").alias("w"))
     return per_salary.groupBy("level", "tag").agg(
         F.sum("w").cast("long").alias("pairs"),
         F.count(F.lit(1)).cast("long").alias("distinct_salaries"),
