@@ -55,6 +55,10 @@ def skill_tags() -> list[tuple[str, str | None, str]]:
     return [(t.name, t.group, TX.has_bit_sql("skill_mask", i)) for i, t in enumerate(TX.SKILLS)]
 
 
+def degree_tags() -> list[tuple[str, str | None, str]]:
+    return [(t.name, None, TX.has_bit_sql("degree_mask", i)) for i, t in enumerate(TX.DEGREES)]
+
+
 def skill_group_tags() -> list[tuple[str, str | None, str]]:
     return [(g, None, f"(skill_mask & {TX.group_bits(TX.SKILLS, g)}L) != 0") for g in TX.SKILL_GROUPS]
 
@@ -140,6 +144,8 @@ def salary_by_tag(pairs: DataFrame, level: str) -> DataFrame:
         tags, col = TX.decode_groups("skill_mask"), "skill_group"
     elif level == "skill":
         tags, col = TX.decode("skill_mask", TX.SKILLS), "skill"
+    elif level == "degree":
+        tags, col = TX.decode("degree_mask", TX.DEGREES), "degree"
     else:
         raise ValueError(f"unknown level {level!r}")
     return pairs.select(F.explode(tags).alias(col), "base_salary")

@@ -39,6 +39,11 @@ def approvals_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _approvals(spark, data_dir, studies.skill_tags(), "skill", aliases=True, with_group=True)
 
 
+def approvals_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly initial approvals per degree (BS, MS, PHD) through employers whose postings ask for it."""
+    return _approvals(spark, data_dir, studies.degree_tags(), "degree", aliases=False)
+
+
 def skill_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.skill_league_table(approvals_by_skill(spark, data_dir))
 
@@ -59,6 +64,11 @@ def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.salary_by_tag(salary_skill_join(spark, data_dir), "skill")
 
 
+def salary_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (degree, salary) pair linking a filing's salary to a degree its employer's postings ask for."""
+    return studies.salary_by_tag(salary_skill_join(spark, data_dir), "degree")
+
+
 def salary_stats_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.salary_stats_by_tag(common.clean_filings(spark, data_dir), common.job_profiles(spark, data_dir))
 
