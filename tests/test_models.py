@@ -73,3 +73,20 @@ def test_lasso_recovers_planted_language_effect(spark):
     assert math.isclose(out["SQL"].coefficient, 20000.0, rel_tol=0.05)
     assert all(abs(out[k].coefficient) < 500 for k in out if k not in ("SQL", "(intercept)"))
     assert out["SQL"].test_mse < 1.05 * 300000  # well under the label variance
+
+
+def test_lasso_held_out_error_bound(spark, data_root):
+    # At sf0.1 the pairs hold tens of thousands of rows; smaller tables can
+    # put all hundredfold-typo salaries on one side of the split.
+    import os
+
+    features = model_queries.language_salary_features(spark, os.path.join(data_root, "sf0.1"))
+    assert features.count() >= 1000
+    out = models.language_importance(features).collect()
+    assert len(out) == 10 and all(math.isfinite(r.coefficient) for r in out)
+    parted = features.withColumn(
+        "part", models.assign_parts(features, ["row_index", "company"], (0.8, 0.2), 11, ("train", "test"))
+    )
+    mean = parted.filter("part = 'train'").agg(F.avg("label")).first()[0]
+    baseline = parted.filter("part = 'test'").agg(F.avg((F.col("label") - mean) ** 2)).first()[0]
+    assert out[0].test_mse <= 1.05 * baseline
