@@ -102,3 +102,18 @@ def test_field_count_filter(spark):
     ]
     got = {r.row_index: (r.fields, r.kept) for r in cleaning.filing_field_count_filter(spark.createDataFrame(rows, SALARY_FILINGS)).collect()}
     assert got == {1: (11, True), 2: (11, True), 3: (10, False)}
+
+
+def test_read_positional_and_views(spark, sf0001):
+    from visalens.sources.tables import register_views
+
+    d = tempfile.mkdtemp(prefix="visalens-tsv-")
+    # Made-up tab-separated rows for the test.
+    with open(os.path.join(d, "a.tsv"), "w") as f:
+        f.write("url\tid\tx\tcat\n\"u1\"\t1\tz\t\"news\"\n\"u2\"\tbad\tz\t?\n")
+    rows = files.read_positional(
+        spark, d, [(0, "url", T.StringType()), (1, "id", T.LongType()), (3, "category", T.StringType())], sep="\t"
+    ).orderBy("url").collect()
+    assert [(r.url, r.id, r.category) for r in rows] == [('"u1"', 1, '"news"'), ('"u2"', None, "?")]
+    assert "petitions_raw" in register_views(spark, sf0001)
+    assert spark.sql("SELECT COUNT(*) FROM petitions_raw").first()[0] > 0

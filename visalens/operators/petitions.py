@@ -77,6 +77,20 @@ def rate_by_year_industry_employer(clean: DataFrame, min_approvals: int = 10) ->
     )
 
 
+def add_totals(df: DataFrame) -> DataFrame:
+    """Add total approvals, total denials (initial + continuing) and their sum per row."""
+    return df.withColumns({
+        "total_approvals": F.col("initial_approvals") + F.col("continuing_approvals"),
+        "total_denials": F.col("initial_denials") + F.col("continuing_denials"),
+    }).withColumn("total_applications", F.col("total_approvals") + F.col("total_denials"))
+
+
+def sorted_report(df: DataFrame, keys: Sequence[Column | str], n: int | None = None) -> DataFrame:
+    """Sort on keys of mixed direction (Columns such as ``F.desc('x')``); keep the first n rows if given."""
+    out = df.orderBy(*keys)
+    return out.limit(n) if n is not None else out
+
+
 def _total_columns() -> dict[str, Column]:
     return {
         "_approvals": F.col("initial_approvals") + F.col("continuing_approvals"),

@@ -69,6 +69,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     return data.select(*cols)
 
 
+def read_positional(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[tuple[int, str, T.DataType]],
+    sep: str = ",",
+    header: bool = True,
+) -> DataFrame:
+    """Read delimited lines and keep fields by position: (index, name, type).
+
+    Each file's header line is skipped when ``header`` is set; a field that
+    is missing or does not parse becomes null.
+    """
+    raw = spark.read.option("header", header).option("sep", sep).option("quote", "").csv(path)
+    cols = raw.columns
+    out = []
+    for index, name, dtype in fields:
+        v = F.col(f"`{cols[index]}`") if index < len(cols) else F.lit(None).cast("string")
+        out.append((v if isinstance(dtype, T.StringType) else v.try_cast(dtype)).alias(name))
+    return raw.select(*out)
+
+
 def write_records(df: DataFrame, path: str, sep: str = RECORD_SEPARATOR) -> None:
     """Write rows as text records whose fields are separated by ``sep``.
 

@@ -104,3 +104,11 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_codes")
+
+
+def register_views(spark: SparkSession, data_dir: str, names=None) -> list[str]:
+    """Register input tables as temporary views for ad hoc SQL; returns the view names."""
+    chosen = list(names or SCHEMAS)
+    for name in chosen:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return chosen
