@@ -65,9 +65,14 @@ def skill_group_tags() -> list[tuple[str, str | None, str]]:
 
 def tag_rows(tags: TagList, level: str | None = None) -> Column:
     """Array of (level, tag, skill_group) structs for the tags a row carries."""
-    lvl = quote(level) if level else "CAST(NULL AS STRING)"
+    return leveled_tag_rows([(level, name, group, cond) for name, group, cond in tags])
+
+
+def leveled_tag_rows(tags: Sequence[tuple[str | None, str, str | None, str]]) -> Column:
+    """As ``tag_rows`` for (level, name, group, condition) entries of several levels at once."""
     items = []
-    for name, group, cond in tags:
+    for level, name, group, cond in tags:
+        lvl = quote(level) if level else "CAST(NULL AS STRING)"
         grp = quote(group) if group else "CAST(NULL AS STRING)"
         items.append(f"CASE WHEN {cond} THEN named_struct('level', {lvl}, 'tag', {quote(name)}, 'skill_group', {grp}) END")
     return F.expr(f"filter(array({', '.join(items)}), x -> x IS NOT NULL)")
@@ -168,10 +173,10 @@ def salary_stats_by_tag(clean_filings: DataFrame, profiles: DataFrame) -> DataFr
     median is ``percentile`` with a frequency.
     """
     keyed = keyed_profile_roles(profiles)
-    per_key = None
-    for level, fn in LEVELS:
-        part = per_key_tag_counts(keyed, fn(), ["employer", "role"], level)
-        per_key = part if per_key is None else per_key.unionByName(part)
+    # One explode over all levels, so the profiles are derived once.
+    all_tags = [(level, name, group, cond) for level, fn in LEVELS for name, group, cond in fn()]
+    exploded = keyed.select("employer", "role", F.inline(leveled_tag_rows(all_tags)))
+    per_key = exploded.groupBy("employer", "role", "level", "tag").agg(F.count(F.lit(1)).alias("n"))
     filings = keyed_filings(clean_filings).join(per_key, ["employer", "role"], "inner")
     per_salary = filings.groupBy("level", "tag", "base_salary").agg(F.sum("n").cast("long").alias("w"))
     return per_salary.groupBy("level", "tag").agg(
