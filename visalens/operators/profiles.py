@@ -8,7 +8,7 @@ that holds many postings is merged in each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,15 +93,13 @@ def language_flags(profiles: DataFrame) -> DataFrame:
 
 def profile_records(profiles: DataFrame) -> DataFrame:
     """Two interchange lines per profile: '(company,role,mask,degree_mask)'."""
-    langs = profiles.select(
-        F.lit("languages").alias("kind"),
-        files.tuple_line(F.col("company"), F.col("role"), F.col("language_mask"), F.col("degree_mask")).alias("line"),
-    )
-    skills = profiles.select(
-        F.lit("skills").alias("kind"),
-        files.tuple_line(F.col("company"), F.col("role"), F.col("skill_mask"), F.col("degree_mask")).alias("line"),
-    )
-    return langs.unionByName(skills)
+    def line(mask: str) -> Column:
+        return files.tuple_line(F.col("company"), F.col("role"), F.col(mask), F.col("degree_mask"))
+
+    return profiles.select(F.inline(F.array(
+        F.struct(F.lit("languages").alias("kind"), line("language_mask").alias("line")),
+        F.struct(F.lit("skills").alias("kind"), line("skill_mask").alias("line")),
+    )))
 
 
 RECORD_FIELDS = (

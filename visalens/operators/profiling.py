@@ -119,21 +119,22 @@ def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def key_consistency(raw: DataFrame, key: str, name: str, labels: tuple[str, str]) -> DataFrame:
     """Does ``key`` identify ``name`` (and the reverse)?  Keys, ambiguous keys, worst fan-out.
 
-    Each direction first de-duplicates (key, name) pairs, so a dominant value
-    spreads over tasks by the pair hash before the per-key count.
+    The (key, name) pairs are de-duplicated first, so a dominant value spreads
+    over tasks by the pair hash; one grouping-sets aggregation then counts the
+    fan-out per key and per name.
     """
     pairs = raw.select(key, name).filter(F.col(key).isNotNull() & F.col(name).isNotNull()).distinct()
-
-    def direction(label: str, a: str, b: str) -> DataFrame:
-        per = pairs.groupBy(a).agg(F.count(F.lit(1)).alias("n"))
-        return per.agg(
-            F.lit(label).alias("direction"),
-            F.count(F.lit(1)).cast("long").alias("keys"),
-            F.count_if(F.col("n") > 1).cast("long").alias("ambiguous"),
-            F.max("n").cast("long").alias("max_values"),
-        )
-
-    return direction(labels[0], key, name).unionByName(direction(labels[1], name, key))
+    # Both directions in one aggregation over grouping sets: one scan, one shuffle.
+    fan = pairs.groupingSets([[key], [name]], key, name).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid")
+    )
+    by_key = F.col("_gid") == 1  # grouped by key, name rolled up
+    out = fan.groupBy(F.when(by_key, F.lit(labels[0])).otherwise(F.lit(labels[1])).alias("direction")).agg(
+        F.count(F.lit(1)).cast("long").alias("keys"),
+        F.count_if(F.col("n") > 1).cast("long").alias("ambiguous"),
+        F.max("n").cast("long").alias("max_values"),
+    )
+    return out
 
 
 def validate_codes(states: DataFrame, valid: DataFrame, col: str = "state", code_col: str = "code") -> DataFrame:

@@ -53,7 +53,8 @@ def box_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
 
     Quartiles come from one exact ``percentile`` aggregation; the group
     figures are then joined back to the values (one row per group, so the
-    side is small and AQE broadcasts it) for the whisker pass.
+    side is small and AQE broadcasts it) for the whisker pass, which also
+    carries the quartiles to the output.
     """
     q = df.groupBy(*keys).agg(
         F.count(F.col(col)).cast("long").alias("n"),
@@ -69,13 +70,13 @@ def box_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     q = q.withColumns({"_lo": F.col("q1") - 1.5 * iqr, "_hi": F.col("q3") + 1.5 * iqr})
     v = F.col(col).cast("double")
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    whiskers = df.join(q.select(*keys, "_lo", "_hi"), list(keys), "inner").groupBy(*keys).agg(
+    # The group figures ride along through the second pass (one value per
+    # group), so no join back to the first aggregate is needed.
+    return df.join(q, list(keys), "inner").groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
-        F.count_if(~inside).cast("long").alias("outliers"),
-    )
-    return q.join(whiskers, list(keys), "inner").select(
-        *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
+        F.count_if(F.col(col).isNotNull() & ~inside).cast("long").alias("outliers"),
     )
 
 
