@@ -21,21 +21,32 @@ def query_function(name):
     raise LookupError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck_over(folder):
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    # "odd" is a small copy of the tables with nulls, repeated rows and repeated keys.
+    return os.path.join(data_root, request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(tables_dir):
+    con = duck_over(tables_dir)
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_oracle(spark, sf001, duck, name):
+def test_query_matches_oracle(spark, tables_dir, duck, name):
     rel = duck.sql(ORACLES[name])
     expected_cols, expected = rel.columns, rel.fetchall()
-    df = query_function(name)(spark, sf001)
+    df = query_function(name)(spark, tables_dir)
     assert df.columns == expected_cols
     got = rows_of(df)
     assert len(got) > 0

@@ -26,21 +26,28 @@ def _prepared(spark: SparkSession, data_dir: str) -> models.PreparedExamples:
 def page_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
     _, metrics = models.train_classifier(prepared)
+    prepared.unpersist()
     return metrics
 
 
 def page_classifier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.parameter_sweep(_prepared(spark, data_dir))
+    prepared = _prepared(spark, data_dir)
+    sweep = models.parameter_sweep(prepared)
+    prepared.unpersist()
+    return sweep
 
 
 def page_classifier_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, chosen = models.grid_search(_prepared(spark, data_dir))
+    prepared = _prepared(spark, data_dir)
+    _, chosen = models.grid_search(prepared)
+    prepared.unpersist()
     return chosen
 
 
 def page_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
     model, _ = models.grid_search(prepared)
+    prepared.unpersist()
     return models.score_examples(page_features(spark, data_dir), prepared.features_model, model)
 
 
