@@ -76,3 +76,18 @@ def test_profiles_ignore_order_and_repeats(spark):
         members = [x for x in rows if (x[0], x[1]) == (r.company, r.role)]
         for m in members:
             assert m[2] & r.language_mask == m[2] and m[3] & r.skill_mask == m[3] and m[4] & r.degree_mask == m[4]
+
+
+def test_bucketed_top_k_matches_full_ranking(spark):
+    from visalens.operators.profiling import top_k_per_group
+
+    rng = random.Random(5)
+    # One group holds most items, as a dominant value would.
+    rows = [(0 if rng.random() < 0.8 else rng.randrange(1, 4), f"w{rng.randrange(3000)}", rng.randrange(20)) for _ in range(6000)]
+    counts = spark.createDataFrame(rows, "g int, item string, score int").groupBy("g", "item").agg(F.max("score").alias("score"))
+    got = sorted((r.g, r.rank, r.item) for r in top_k_per_group(counts, "g", "item", "score", 7, buckets=5).collect())
+    expected = []
+    for g, items in sorted({g: None for g, _, _ in rows}.items()):
+        scored = sorted(((-s, it) for gg, it, s in (r for r in counts.collect()) if gg == g))[:7]
+        expected += [(g, i + 1, it) for i, (_, it) in enumerate(scored)]
+    assert got == sorted(expected)

@@ -159,19 +159,36 @@ def status_shares(filings: DataFrame) -> DataFrame:
     return out.withColumn("share", F.round(F.col("records") / F.col("total"), 2).cast("double")).orderBy(F.desc("records"))
 
 
+def top_k_per_group(counts: DataFrame, group: str, item: str, score: str, k: int, buckets: int = 64) -> DataFrame:
+    """Exact top ``k`` items per group by ``score`` (ties by item), with a ``rank`` column.
+
+    Ranking a whole group in one window would put every distinct item of a
+    large group into one task.  Items are first ranked inside hash buckets of
+    the group, keeping ``k`` per bucket; every item of the true top ``k`` is
+    in its bucket's top ``k``, so the final window sees at most
+    ``k * buckets`` rows per group.
+    """
+    order = [F.desc(score), F.asc(item)]
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets))
+    local = counts.withColumn("_b", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(*order))
+    ).filter(F.col("_r") <= k)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k).drop("_b", "_r")
+
+
 def name_suffix_frequencies(df: DataFrame, col: str = "employer", depth: int = 4, k: int = 40) -> DataFrame:
     """The ``k`` commonest words at each of the last ``depth`` positions of a name.
 
     Words come from splitting the lower-cased name on U+0020 only; position 1
-    is the last word.  Words are counted per row before ranking, so the
-    window only sees one row per (position, word).
+    is the last word.  Words are counted per row (map-side combined) before
+    ranking, and the ranking runs per hash bucket first (``top_k_per_group``).
     """
     words = F.filter(F.split(F.lower(F.col(col)), " "), lambda w: w != F.lit(""))
     tail = F.slice(F.reverse(words), 1, depth)
     exploded = df.filter(F.col(col).isNotNull()).select(F.posexplode(tail).alias("p", "word"))
     counts = exploded.groupBy("p", "word").agg(F.count(F.lit(1)).alias("filings"))
-    rank = F.row_number().over(Window.partitionBy("p").orderBy(F.desc("filings"), F.asc("word")))
-    ranked = counts.withColumn("rank", rank).filter(F.col("rank") <= k)
+    ranked = top_k_per_group(counts, "p", "word", "filings", k)
     return ranked.select(
         (F.col("p") + 1).cast("int").alias("position"), F.col("rank").cast("int"), "word", F.col("filings").cast("long")
     ).orderBy("position", "rank")
