@@ -1,9 +1,9 @@
 """Data profiles: distinct counts, ranges, frequency tables and consistency checks.
 
 Each profile is one aggregation (or two, for distinct counts), returned in
-long form with one row per column or value.  Exact quantiles use Spark's
-``percentile``, whose buffer is a value->count map merged across tasks, so
-memory follows the number of distinct values rather than rows.
+long form with one row per column or value.  Exact quantiles come from
+``operators.quantiles``, which ranks values by range partitions instead of
+gathering a column into one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visalens.functions import employer_keys as K
+from visalens.operators import quantiles as Q
 from visalens.operators.petitions import after_2011
 from visalens.sources.tables import COUNT_COLUMNS
 
@@ -84,7 +85,12 @@ SUMMARY_FIELDS = ("non_null", "distinct_values", "mean", "stddev", "min_value",
 
 
 def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Non-null and distinct counts, mean, sample deviation and exact quartiles per column."""
+    """Non-null and distinct counts, mean, sample deviation and exact quartiles per column.
+
+    Counts, moments and extremes come from one aggregation; the quartiles from
+    the columns stacked into (column, value) rows and ``exact_quantiles``, so
+    no column's values are gathered into one task.
+    """
     aggs = []
     for c in columns:
         x = F.col(c)
@@ -94,13 +100,11 @@ def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min_value"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max_value"),
         ]
     one = df.agg(*aggs)
     rows = []
     for c in columns:
-        q = F.col(f"{c}__q")
         rows.append([
             F.lit(c),
             F.col(f"{c}__non_null").cast("long"),
@@ -108,12 +112,14 @@ def column_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.col(f"{c}__mean").cast("double"),
             F.col(f"{c}__stddev").cast("double"),
             F.col(f"{c}__min_value").cast("double"),
-            F.get(q, 0).cast("double"),
-            F.get(q, 1).cast("double"),
-            F.get(q, 2).cast("double"),
             F.col(f"{c}__max_value").cast("double"),
         ])
-    return _long_rows(one, rows, ["column", *SUMMARY_FIELDS])
+    main = _long_rows(one, rows, ["column", "non_null", "distinct_values", "mean", "stddev", "min_value", "max_value"])
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns
+    ])))
+    quart = Q.exact_quantiles(stacked, ["column"], "value", (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    return main.join(quart.drop("n"), "column", "left").select("column", *SUMMARY_FIELDS)
 
 
 def key_consistency(raw: DataFrame, key: str, name: str, labels: tuple[str, str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visalens.functions import employer_keys as K
+from visalens.operators import quantiles as Q
 from visalens.operators.petitions import after_2011, initial_rate, rekeyed_sums
 
 SIGNIFICANCE = 0.05
@@ -33,15 +34,11 @@ def median_salary(clean_filings: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def exact_lower_median(col: str) -> Column:
-    """Smallest value with at least half of the group at or below it."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
-
-
 def exact_median_salary(clean_filings: DataFrame) -> DataFrame:
-    return clean_filings.groupBy("year", "state", "employer").agg(
-        exact_lower_median("base_salary").cast("long").alias("salary_median")
-    )
+    """Exact lower median salary per (year, state, employer key), computed without gathering a group."""
+    keys = ["year", "state", "employer"]
+    med = Q.exact_lower_median(clean_filings.select(*keys, "base_salary"), keys, "base_salary", "salary_median")
+    return med.select(*keys, F.col("salary_median").cast("long"))
 
 
 def filings_by_year_role(clean_filings: DataFrame) -> DataFrame:
@@ -51,21 +48,12 @@ def filings_by_year_role(clean_filings: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 x IQR whiskers and outlier count per group.
 
-    Quartiles come from one exact ``percentile`` aggregation; the group
+    Quartiles are exact (``operators.quantiles``, no group in one task); the group
     figures are then joined back to the values (one row per group, so the
     side is small and AQE broadcasts it) for the whisker pass, which also
     carries the quartiles to the output.
     """
-    q = df.groupBy(*keys).agg(
-        F.count(F.col(col)).cast("long").alias("n"),
-        F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    q = q.select(
-        *keys, "n",
-        F.get("_q", 0).cast("double").alias("q1"),
-        F.get("_q", 1).cast("double").alias("median"),
-        F.get("_q", 2).cast("double").alias("q3"),
-    )
+    q = Q.exact_quantiles(df.select(*keys, col), keys, col, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumns({"_lo": F.col("q1") - 1.5 * iqr, "_hi": F.col("q3") + 1.5 * iqr})
     v = F.col(col).cast("double")

@@ -23,6 +23,7 @@ from visalens.functions import employer_keys as K
 from visalens.functions import taxonomy as TX
 from visalens.functions.roles import harmonized_role
 from visalens.functions.sql_text import quote
+from visalens.operators import quantiles as Q
 
 YEARS_IN_STUDY = 8  # the approval studies divide by a fixed eight fiscal years
 
@@ -170,7 +171,7 @@ def salary_stats_by_tag(clean_filings: DataFrame, profiles: DataFrame) -> DataFr
     profiles carrying a tag is its weight.  Filings meet those per-key counts
     (many to one), are summed to (level, tag, salary) weights on the map side,
     and the statistics use them, so the pair product is never built; the
-    median is ``percentile`` with a frequency.
+    median is an exact weighted quantile over those weights.
     """
     keyed = keyed_profile_roles(profiles)
     # One explode over all levels, so the profiles are derived once.
@@ -179,12 +180,15 @@ def salary_stats_by_tag(clean_filings: DataFrame, profiles: DataFrame) -> DataFr
     per_key = exploded.groupBy("employer", "role", "level", "tag").agg(F.count(F.lit(1)).alias("n"))
     filings = keyed_filings(clean_filings).join(per_key, ["employer", "role"], "inner")
     per_salary = filings.groupBy("level", "tag", "base_salary").agg(F.sum("n").cast("long").alias("w"))
-    return per_salary.groupBy("level", "tag").agg(
+    stats = per_salary.groupBy("level", "tag").agg(
         F.sum("w").cast("long").alias("pairs"),
         F.count(F.lit(1)).cast("long").alias("distinct_salaries"),
-        F.percentile(F.col("base_salary"), F.lit(0.5), F.col("w")).cast("double").alias("median_salary"),
         (F.sum(F.col("w") * F.col("base_salary")).cast("double") / F.sum("w")).alias("mean_salary"),
     )
+    median = Q.exact_quantiles(per_salary, ["level", "tag"], "base_salary", (0.5,), ("median_salary",), weight="w")
+    return stats.join(median.drop("n"), ["level", "tag"], "inner").select(
+        "level", "tag", "pairs", "distinct_salaries", "median_salary", "mean_salary"
+    )
 
 
 def salary_rate_join(clean_filings: DataFrame, rates_by_employer: DataFrame) -> DataFrame:
