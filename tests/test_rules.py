@@ -109,3 +109,11 @@ def test_legacy_decoder(spark):
     assert got[0] == ([], [])
     assert got[2] == ([], ["Big Data"])
     assert got[1 | (1 << 22)] == (["AWS", "Scikit-learn"], ["AWS", "DL/ML"])
+
+
+def test_taxonomies_as_first_written(spark):
+    df = one_col(spark, ["We use Go daily", "We use Go\n", "Hive", "HBase"])
+    langs = mapped(df, TX.encode("v", TX.LANGUAGES_AS_WRITTEN))
+    assert langs["We use Go daily"] == 0 and langs["We use Go\n"] == 32
+    skills = mapped(df, TX.encode("v", TX.SKILLS_AS_WRITTEN))
+    assert skills["Hive"] == 278528 and skills["HBase"] == 0

@@ -120,3 +120,12 @@ def test_salary_row_funnel_laws(spark, sf001):
     assert rows["clean_filings"] <= rows["raw_filings"]
     reg = salary_queries.salary_rate_regression(spark, sf001).agg(F.sum("n")).first()[0]
     assert reg == rows["observations"]
+
+
+def test_empty_keys_join_only_when_kept(spark):
+    totals = spark.createDataFrame([("", 50, 0, 50)], TOTALS)
+    profiles = spark.createDataFrame([("Global Data", "Data Analyst", 4, 0, 0)], PROFILES)
+    tags = studies.language_tags()
+    assert studies.approvals_by_tag(totals, profiles, tags, "language").count() == 0
+    kept = dict(rows_of(studies.approvals_by_tag(totals, profiles, tags, "language", keep_empty_keys=True)))
+    assert kept == {"Python": 50 / 8}

@@ -96,6 +96,14 @@ DEGREES = (
     Tag("PHD", r"ph\.*d"),
 )
 
+# The taxonomies exactly as first written, kept for comparing results with
+# earlier runs: bare "Go" counts only at the very end of the text, and the
+# HBase bit tests for "hive".
+LANGUAGES_AS_WRITTEN = tuple(
+    Tag("Go", r"[Gg]o[Ll]ang|[\s,]Go[\s,]+\z", on_original=True) if t.name == "Go" else t for t in LANGUAGES
+)
+SKILLS_AS_WRITTEN = tuple(Tag("HBase", r"hive", t.group) if t.name == "HBase" else t for t in SKILLS)
+
 # The older 23-bit skill layout, kept to read masks saved before the
 # 31-bit taxonomy.  Bits 1-5 carry a group but no name.
 LEGACY_GROUP_RANGES = (

@@ -28,16 +28,22 @@ from visalens.operators import quantiles as Q
 YEARS_IN_STUDY = 8  # the approval studies divide by a fixed eight fiscal years
 
 
-def keyed_profiles(profiles: DataFrame, aliases: bool = False) -> DataFrame:
-    """Profiles with their employer key; the empty key never joins."""
+def keyed_profiles(profiles: DataFrame, aliases: bool = False, keep_empty_keys: bool = False) -> DataFrame:
+    """Profiles with their employer key.
+
+    Names made only of generic words key to ''; such keys never join unless
+    ``keep_empty_keys`` restores the old behaviour in which they all met.
+    """
     keyed = K.with_key(profiles, "company", "employer", K.JOIN, aliases)
-    return keyed.filter(F.col("employer") != F.lit(""))
+    return keyed if keep_empty_keys else keyed.filter(F.col("employer") != F.lit(""))
 
 
-def petition_profile_join(totals: DataFrame, profiles: DataFrame, aliases: bool = False) -> DataFrame:
+def petition_profile_join(
+    totals: DataFrame, profiles: DataFrame, aliases: bool = False, keep_empty_keys: bool = False
+) -> DataFrame:
     """Each employer's totals beside every job profile sharing its key."""
-    t = totals.filter(F.col("employer") != F.lit(""))
-    joined = t.join(keyed_profiles(profiles, aliases), "employer", "inner")
+    t = totals if keep_empty_keys else totals.filter(F.col("employer") != F.lit(""))
+    joined = t.join(keyed_profiles(profiles, aliases, keep_empty_keys), "employer", "inner")
     return joined.select(
         "employer", "initial_approvals", "initial_denials", "applications",
         "company", "role", "language_mask", "skill_mask", "degree_mask",
@@ -94,6 +100,7 @@ def approvals_by_tag(
     once_per_employer: bool = False,
     n_years: int = YEARS_IN_STUDY,
     with_group: bool = False,
+    keep_empty_keys: bool = False,
 ) -> DataFrame:
     """Initial approvals per year that go with each tag, through shared employer keys.
 
@@ -101,10 +108,11 @@ def approvals_by_tag(
     once per tag with ``once_per_employer``; the profile side is first
     counted per (key, tag), so the join meets one row per key and tag.
     """
-    per_key = per_key_tag_counts(keyed_profiles(profiles, aliases), tags, ["employer"])
+    per_key = per_key_tag_counts(keyed_profiles(profiles, aliases, keep_empty_keys), tags, ["employer"])
     if once_per_employer:
         per_key = per_key.withColumn("n", F.lit(1).cast("long"))
-    joined = totals.filter(F.col("employer") != F.lit("")).join(per_key, "employer", "inner")
+    t = totals if keep_empty_keys else totals.filter(F.col("employer") != F.lit(""))
+    joined = t.join(per_key, "employer", "inner")
     out = joined.groupBy("skill_group", "tag").agg(
         (F.sum(F.col("initial_approvals") * F.col("n")).cast("double") / F.lit(float(n_years))).alias("approvals_per_year")
     )
