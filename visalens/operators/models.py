@@ -11,8 +11,8 @@ the same on every run, cluster size and task retry.
 from __future__ import annotations
 
 import time
-from multiprocessing.pool import ThreadPool
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -140,10 +140,8 @@ TRAINING_SCHEMA = T.StructType([
 def train_classifier(prepared: PreparedExamples, max_iter: int = 5, reg_param: float = 0.0, elastic_net: float = 0.0):
     """Fit on train; return (model, one-row metrics DataFrame)."""
     model, seconds = timed_fit(classifier(max_iter, reg_param, elastic_net), prepared.train)
-    row = (
-        prepared.train.count(), prepared.validation.count(), prepared.test.count(),
-        auc(model, prepared.validation), auc(model, prepared.test), float(seconds),
-    )
+    sizes = [df.count() for df in (prepared.train, prepared.validation, prepared.test)]  # cached parts
+    row = (*sizes, auc(model, prepared.validation), auc(model, prepared.test), float(seconds))
     spark = prepared.train.sparkSession
     return model, spark.createDataFrame([row], TRAINING_SCHEMA)
 
