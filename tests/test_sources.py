@@ -32,6 +32,7 @@ def test_decode_postings(spark):
     assert rows[2].title == "b'" and rows[2].company == "x'y" and rows[2].description == "tab\there \\x41"
 
 
+# A made-up result page for the test (employers, salaries and dates are invented).
 PAGE = """<html><table><thead><tr><th> Employer </th><th>Job Title</th><th>BASE SALARY</th><th>Location</th>
 <th>Submit Date </th><th>Start Date</th><th>Case Status</th></tr></thead><tbody>
 <tr><td><a href="/e?x=1">ACME, INC.</a></td><td>SOFTWARE ENGINEER</td><td>96,900</td><td>SAN JOSE, CA</td>
