@@ -177,7 +177,7 @@ def shared_spans(
         for frame in _whole_anchors(frames, batch_bytes):
             runs = resolve(frame)
             some = [bool(r) for r in runs]
-            yield pd.DataFrame({"anchor": frame["anchor"][some], "key": frame["key"][some], "runs": [r for r in runs if r]})
+            yield pd.DataFrame({"anchor": frame["anchor"][some], "key": frame["key"][some], "runs": pd.Series([r for r in runs if r], frame.index[some], object)})
 
     runs = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(verdict, f"anchor long, key long, runs {RUNS}")
     removed = F.filter("runs", lambda r: r.origin.isNull() | (r.origin < F.col("doc_id")))
