@@ -18,15 +18,19 @@ bounds what a task holds and lets equal words of neighbouring documents travel o
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK = 1000
-#: Words: a marked or unmarked run of letters, a run of other characters, or a line feed; ▁ stands for a space.
-WORD = r"▁?\p{L}+|▁?[^\p{L}▁\n]+|▁|\n"
+from visalens.llm.storage import written
+
+BLOCK = 4000
+#: Words: a marked or unmarked run of ASCII letters and non-ASCII characters, a run of others, or a line
+#: feed; ▁ stands for a space.  Only plain ranges are used, so every regular-expression engine agrees.
+WORD = r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]+|▁?[\x00-\x09\x0B-\x40\x5B-\x60\x7B-\x7F]+|▁|\n"
 #: Longer words are cut into parts of so many characters.
 PART = 48
 BYTE_SCORE = -1e6
@@ -65,6 +69,12 @@ def words(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).when(long, F.flatten(F.transform(found, parts))).otherwise(found)
 
 
+def words_of(text: str | None) -> list[str]:
+    """The same for one text inside a task."""
+    found = re.findall(WORD, "▁" + text.replace(" ", "▁")) if text else []
+    return [w[a : a + PART] for w in found for a in range(0, len(w), PART)]
+
+
 def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) -> DataFrame:
     """(word, ids) of a table of distinct words."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
@@ -96,17 +106,18 @@ def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) ->
 def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """doc_id and ids (the piece ids of the whole text) of every document; null and empty texts have none."""
     pieces = piece_table(docs.sparkSession, model_file)
-    split = docs.select("doc_id", F.floor(F.col("doc_id") / BLOCK).alias("block"), words(F.coalesce("text", F.lit(""))).alias("words"))
-    used = split.select("block", F.explode("words").alias("word")).distinct()
+    texts = docs.select("doc_id", "text", F.floor(F.col("doc_id") / BLOCK).alias("block"))
+    used = texts.select("block", F.explode(words(F.coalesce("text", F.lit("")))).alias("word")).distinct()
+    used = written(used, "words")
     known = encode_words(used.select("word").distinct(), pieces, byte_ids(model_file))
 
     def look_up(texts: pd.DataFrame, lexicon: pd.DataFrame) -> pd.DataFrame:
         ids = dict(zip(lexicon["word"], lexicon["ids"]))
         none = [np.zeros(0, np.int32)]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": [np.concatenate(none + [ids[w] for w in ws]) for ws in texts["words"]]})
+        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": [np.concatenate(none + [ids[w] for w in words_of(t)]) for t in texts["text"]]})
 
-    lexicon = used.join(known, "word").select("block", "word", "ids").toDF("block", "word", "ids")  # new column identities
-    return split.groupBy("block").cogroup(lexicon.groupBy("block")).applyInPandas(look_up, "doc_id long, ids array<int>")
+    lexicon = used.join(known, "word").select("block", "word", "ids")
+    return texts.groupBy("block").cogroup(lexicon.groupBy("block")).applyInPandas(look_up, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
