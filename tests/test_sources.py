@@ -91,6 +91,17 @@ def test_read_csv_binds_by_name(spark):
     assert [(r.fiscal_year, r.employer) for r in rows] == [(2015, "ACME"), (None, "ZOVEN")]
 
 
+def test_read_csv_keeps_files_with_other_columns(spark, tmp_path):
+    """Made-up files with more, fewer and reordered columns."""
+    for name, text in {"a": "x,y\n1,2\n", "b": "y,x,z\n3,4,5\n", "c": "x\n6\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
+    key = lambda r: int(r.x)
+    assert [(r.x, r.y) for r in sorted(files.read_csv(spark, str(tmp_path), schema).collect(), key=key)] == [(1, 2), (4, 3), (6, None)]
+    rows = sorted(files.read_csv(spark, str(tmp_path)).collect(), key=key)
+    assert [(r.x, r.y, r.z) for r in rows] == [("1", "2", None), ("4", "3", "5"), ("6", None, None)]
+
+
 def test_field_count_filter(spark):
     from visalens.sources.tables import SALARY_FILINGS
     import datetime

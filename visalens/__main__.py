@@ -25,6 +25,8 @@ def named_queries() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 out[name] = fn
+    out["posting_stream_profiles"] = profiles_stream.posting_stream_profiles
+    out["salary_page_stream_ingest"] = pages_stream.salary_page_stream_ingest
     return out
 
 

@@ -104,8 +104,6 @@ AGGRESSIVE = KeyRules(
     (SYMBOLS, BRACKETS, AGGRESSIVE_LEGAL, SALARY_SERVICE, AGGRESSIVE_INDUSTRY, SALARY_PLACE),
 )
 
-RULE_SETS = {r.name: r for r in (JOIN, PETITION, SALARY, AGGRESSIVE)}
-
 # Brands that absorb every name containing them, first match wins.
 BRANDS = ("amazon", "google", "facebook", "microsoft", "netflix", "vmware", "nvidia", "adobe", "linkedin")
 

@@ -42,7 +42,6 @@ LANGUAGES = (
 )
 
 # Languages that have detectors but set no bit.
-UNUSED_LANGUAGE_PATTERNS = {"PHP": r"php", "Ruby": r"ruby"}
 
 # Flag-column names for the nine language bits, in bit order.
 LANGUAGE_FLAG_COLUMNS = ("c", "cpp", "python", "java", "javascript", "go", "scala", "csharp", "sql")

@@ -63,7 +63,7 @@ def rate_by_year_state_employer(clean: DataFrame) -> DataFrame:
         *_sums(["initial_approvals", "initial_denials"])
     )
     g = g.withColumn("approval_rate", initial_rate("initial_approvals", "initial_denials"))
-    return g.filter(F.col("approval_rate") > 0).orderBy(F.desc("initial_approvals"))
+    return g.filter(F.col("approval_rate") > 0)
 
 
 def rate_by_year_industry_employer(clean: DataFrame, min_approvals: int = 10) -> DataFrame:
@@ -91,6 +91,15 @@ def sorted_report(df: DataFrame, keys: Sequence[Column | str], n: int | None = N
     return out.limit(n) if n is not None else out
 
 
+def most_approvals_first(rates: DataFrame) -> DataFrame:
+    """Rates by descending approvals.
+
+    Most groups have very few approvals; the other keys keep the sort from
+    putting all of those in one task.
+    """
+    return sorted_report(rates, [F.desc("initial_approvals"), "fiscal_year", "state", "employer"])
+
+
 def _total_columns() -> dict[str, Column]:
     return {
         "_approvals": F.col("initial_approvals") + F.col("continuing_approvals"),

@@ -140,7 +140,9 @@ def key_consistency(raw: DataFrame, key: str, name: str, labels: tuple[str, str]
         F.count_if(F.col("n") > 1).cast("long").alias("ambiguous"),
         F.max("n").cast("long").alias("max_values"),
     )
-    return out
+    # Both directions are reported, also when no row has both values.
+    both = raw.sparkSession.createDataFrame([(label,) for label in labels], "direction string")
+    return both.join(out, "direction", "left").fillna(0, ["keys", "ambiguous"])
 
 
 def validate_codes(states: DataFrame, valid: DataFrame, col: str = "state", code_col: str = "code") -> DataFrame:

@@ -5,10 +5,12 @@ buffer in one task, so a group holding a large share of the rows (a year, a
 whole column) lands on one executor.  Here the work stays distributed:
 
 1. values are counted per (group, value), map-side combined;
-2. the counts are range-partitioned by (group, value); inside each range
-   partition a window gives each value its running count, and a small table of
-   per-(partition, group) totals gives each partition its offset, so every
-   distinct value knows the 0-based sorted positions it covers;
+2. every value falls into one of BUCKETS equal intervals between the smallest
+   and the largest value of its group, a pure function of the data, so a
+   recomputed or cached input gives the same intervals; inside an interval a
+   window gives each value its running count, and a small table of totals per
+   interval gives its offset, so every distinct value knows the 0-based
+   sorted positions it covers;
 3. the wanted positions of each group (one row per group, joined by key) pick
    their values with conditional aggregates.
 
@@ -24,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _GROUP = "_qgroup"
+#: Equal intervals between a group's smallest and largest value, each ranked on its own.
+BUCKETS = 1024
 
 
 def _with_group(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -36,18 +40,19 @@ def value_spans(df: DataFrame, keys: Sequence[str], col: str, weight: str | None
     """Per (keys, value): its count and the first sorted position it covers, plus group size n."""
     w = F.col(weight) if weight else F.lit(1)
     counts = df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.sum(w).cast("long").alias("_c"))
-    parts = max(1, counts.sparkSession.sparkContext.defaultParallelism)
-    ranged = counts.repartitionByRange(parts, *keys, col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.sum("_c").over(Window.partitionBy("_pid", *keys).orderBy(col).rowsBetween(Window.unboundedPreceding, 0))
+    extremes = counts.groupBy(*keys).agg(F.min(col).cast("double").alias("_lo"), F.max(col).cast("double").alias("_hi"))
+    place = F.floor((F.col(col).cast("double") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * BUCKETS)
+    bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(place, F.lit(BUCKETS - 1))).otherwise(0)
+    placed = counts.join(extremes, list(keys)).withColumn("_bucket", bucket.cast("int")).drop("_lo", "_hi")
+    running = Window.partitionBy(*keys, "_bucket").orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
+    local = placed.withColumn("_local", F.sum("_c").over(running))
+    totals = placed.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_bucket_total"))
+    # At most BUCKETS rows for each group: the offset of each bucket within it.
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.sum("_bucket_total").over(before)).withColumn(
+        "_n", F.sum("_bucket_total").over(Window.partitionBy(*keys))
     )
-    totals = local.groupBy("_pid", *keys).agg(F.sum("_c").alias("_part_total"))
-    # One row per (range partition, group): the offset of each partition within its group.
-    offsets = totals.withColumn(
-        "_offset",
-        F.sum("_part_total").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-    ).withColumn("_n", F.sum("_part_total").over(Window.partitionBy(*keys)))
-    spans = local.join(offsets.select("_pid", *keys, "_offset", "_n"), ["_pid", *keys], "inner")
+    spans = local.join(offsets.select(*keys, "_bucket", "_offset", "_n"), [*keys, "_bucket"], "inner")
     start = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") - F.col("_c")
     return spans.select(*keys, col, F.col("_c"), start.alias("_start"), F.col("_n"))
 

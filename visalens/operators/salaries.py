@@ -109,6 +109,10 @@ def two_sided_t_p(t: Column, dof: Column) -> Column:
     ).cast("double")
 
 
+#: Residuals below this share of the variation are rounding errors of points on a line.
+ROUNDING = 1e-12
+
+
 def ols_by_group(obs: DataFrame, group: str = "year") -> DataFrame:
     """Per group: least-squares fit of y on x with n, mean x, slope, intercept, MSE, R^2, p-value.
 
@@ -126,7 +130,7 @@ def ols_by_group(obs: DataFrame, group: str = "year") -> DataFrame:
     n = F.col("n").cast("double")
     sxx, sxy, syy = F.col("_sxx"), F.col("_sxy"), F.col("_syy")
     sse = syy - F.try_divide(sxy * sxy, sxx)
-    ok = (F.col("n") >= 3) & (sxx > 0) & (sse > 0)
+    ok = (F.col("n") >= 3) & (sxx > 0) & (sse > ROUNDING * syy)
     slope = F.try_divide(sxy, sxx)
     dof = n - 2.0
     t = F.try_divide(slope, F.sqrt(F.try_divide(F.try_divide(sse, dof), sxx)))

@@ -72,7 +72,8 @@ def approval_study(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 def petition_reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Rate, total and pivot reports of the cleaned petitions."""
     clean = clean_petitions_job(spark, data_dir, out_dir)
-    files.write_report(petitions.rate_by_year_state_employer(clean), _path(out_dir, "rate_by_year_state_employer"))
+    rates = petitions.rate_by_year_state_employer(clean)
+    files.write_report(petitions.most_approvals_first(rates), _path(out_dir, "rate_by_year_state_employer"))
     for dim, name in (("state", "state"), ("employer", "employer"), ("naics", "industry")):
         files.write_report(petitions.overall_rate(clean, dim), _path(out_dir, f"overall_rate_by_{name}"))
         files.write_report(petitions.pivot_approvals(clean, dim), _path(out_dir, f"approvals_pivot_by_{name}"))

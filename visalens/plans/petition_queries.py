@@ -107,7 +107,8 @@ def validate_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_by_year_state_employer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return petitions.rate_by_year_state_employer(common.clean_petitions(spark, data_dir))
+    rates = petitions.rate_by_year_state_employer(common.clean_petitions(spark, data_dir))
+    return petitions.most_approvals_first(rates)
 
 
 def rate_by_year_industry_employer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Settings every job relies on: adaptive execution for runtime join choice,
 # partition coalescing and skew splitting; UTC so dates never shift.
@@ -37,6 +36,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def file_stream(spark: SparkSession, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """A stream reader whose batches take all new files, or at most so many if a number is given."""
+    reader = spark.readStream
+    return reader if max_files_per_trigger is None else reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -54,8 +59,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the checkpoint root, for job-owned intermediate tables."""
-    return os.path.join(checkpoint_root(spark), *parts)

@@ -8,7 +8,9 @@ its output instead of appending to it.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,36 +39,31 @@ def write_report(df: DataFrame, path: str) -> None:
     write_csv(df, path, header=True, single_file=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read CSV files with headers, binding columns by each file's own header.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """Read CSV files with headers into one table, binding columns by each file's own header.
 
-    Lines are read positionally together with their file name.  A line that
-    holds every declared column name is a header; its file's data lines take
-    their column positions from it, so files whose columns come in different
-    orders still bind by name.  Values are cast to the declared types; a value
-    that does not parse becomes null.
+    Files are grouped by header line and each group is read with its own column
+    names, so files with more, fewer or reordered columns all come back.  With a
+    ``schema`` the declared columns are kept and cast (null where a value does not
+    parse); without one all columns of all files are kept as text.  A column that
+    a file lacks is null.  ``multi_line`` allows line breaks inside quotes, at the
+    price of one task for each file.
     """
-    raw = (
-        spark.read.option("header", False)
-        .option("sep", sep)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-        .withColumn("_file", F.input_file_name())
-    )
-    values = F.array(*[F.col(c) for c in raw.columns if c != "_file"])
-    lines = raw.select("_file", values.alias("_values"))
-    is_header = F.lit(True)
-    for field in schema.fields:
-        is_header = is_header & F.coalesce(F.array_contains("_values", field.name), F.lit(False))
-    headers = lines.filter(is_header).select("_file", F.col("_values").alias("_names")).dropDuplicates(["_file"])
-    data = lines.filter(~is_header).join(headers, "_file", "inner")
-    cols = []
-    for field in schema.fields:
-        pos = F.array_position("_names", F.lit(field.name))
-        v = F.get(F.col("_values"), (pos - 1).cast("int"))
-        cols.append((v if isinstance(field.dataType, T.StringType) else v.try_cast(field.dataType)).alias(field.name))
-    return data.select(*cols)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    top = lines.filter("at = 0").withColumn("row", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    wanted = None if schema is None else {f.name: f.dataType for f in schema.fields}
+    parts = []
+    for header, files in top.groupBy("header").agg(F.sort_array(F.collect_list("file"))).orderBy("header").collect():
+        names = next(csv.reader([header.lstrip("\ufeff")], delimiter=sep))
+        own = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+        reader = spark.read.schema(own).option("header", True).option("enforceSchema", True).option("sep", sep).option("escape", '"')
+        part = reader.option("multiLine", multi_line).csv(files)
+        found = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(names)))}
+        kinds = wanted or dict.fromkeys(names, T.StringType())
+        parts.append(part.select(*[found.get(n, F.lit(None).cast("string")).try_cast(kind).alias(n) for n, kind in kinds.items()]))
+    if not parts:
+        return spark.createDataFrame([], schema or T.StructType([]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_positional(

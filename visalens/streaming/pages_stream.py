@@ -15,13 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from visalens.session import checkpoint_root
+from visalens.session import checkpoint_root, file_stream
 from visalens.sources.salary_pages import ingest_salary_pages
 from visalens.sources.tables import SALARY_PAGES, stream_source
 
 
-def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    pages = spark.readStream.schema(SALARY_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    pages = file_stream(spark, max_files_per_trigger).schema(SALARY_PAGES).parquet(source)
     return ingest_salary_pages(pages)
 
 

@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visalens.operators.profiles import MASKS, merge_profiles, profile_rows
-from visalens.session import checkpoint_root
+from visalens.session import checkpoint_root, file_stream
 from visalens.sources.postings import decode_postings
 from visalens.sources.tables import POSTINGS_RAW, stream_source
 
 
-def profile_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def profile_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming profiles (update mode) from a folder or file pattern of raw postings."""
-    raw = spark.readStream.schema(POSTINGS_RAW).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    raw = file_stream(spark, max_files_per_trigger).schema(POSTINGS_RAW).parquet(source)
     return merge_profiles(profile_rows(decode_postings(raw)))
 
 
