@@ -172,22 +172,24 @@ LEVELS = (
 )
 
 
-def salary_stats_by_tag(clean_filings: DataFrame, profiles: DataFrame) -> DataFrame:
+def salary_stats_by_tag(clean_filings: DataFrame, profiles: DataFrame, levels=LEVELS) -> DataFrame:
     """Pairs, distinct salaries, median and mean salary per (level, tag).
 
     A filing meets every profile of its (key, role); per key the number of
-    profiles carrying a tag is its weight.  Filings meet those per-key counts
-    (many to one), are summed to (level, tag, salary) weights on the map side,
+    profiles carrying a tag is its weight.  Filings are counted per (key, role,
+    salary), meet those per-key counts, are summed to (level, tag, salary) weights on the map side,
     and the statistics use them, so the pair product is never built; the
     median is an exact weighted quantile over those weights.
     """
     keyed = keyed_profile_roles(profiles)
     # One explode over all levels, so the profiles are derived once.
-    all_tags = [(level, name, group, cond) for level, fn in LEVELS for name, group, cond in fn()]
+    all_tags = [(level, name, group, cond) for level, fn in levels for name, group, cond in fn()]
     exploded = keyed.select("employer", "role", F.inline(leveled_tag_rows(all_tags)))
     per_key = exploded.groupBy("employer", "role", "level", "tag").agg(F.count(F.lit(1)).alias("n"))
-    filings = keyed_filings(clean_filings).join(per_key, ["employer", "role"], "inner")
-    per_salary = filings.groupBy("level", "tag", "base_salary").agg(F.sum("n").cast("long").alias("w"))
+    counted = keyed_filings(clean_filings).groupBy("employer", "role", "base_salary").agg(F.count(F.lit(1)).alias("filings"))
+    filings = counted.join(per_key, ["employer", "role"], "inner")
+    weight = F.sum(F.col("n") * F.col("filings")).cast("long").alias("w")
+    per_salary = filings.groupBy("level", "tag", "base_salary").agg(weight)
     stats = per_salary.groupBy("level", "tag").agg(
         F.sum("w").cast("long").alias("pairs"),
         F.count(F.lit(1)).cast("long").alias("distinct_salaries"),

@@ -73,5 +73,12 @@ def salary_stats_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.salary_stats_by_tag(common.clean_filings(spark, data_dir), common.job_profiles(spark, data_dir))
 
 
+def salary_stats_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, distinct count, median and mean salary for each degree that employers' postings ask for."""
+    filings, profiles = common.clean_filings(spark, data_dir), common.job_profiles(spark, data_dir)
+    stats = studies.salary_stats_by_tag(filings, profiles, [("degree", studies.degree_tags)])
+    return stats.drop("level").withColumnRenamed("tag", "degree")
+
+
 def language_salary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.language_salary_features(salary_skill_join(spark, data_dir))
