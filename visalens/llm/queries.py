@@ -35,11 +35,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text."""
-    docs = table(spark, data_dir, "documents")
-    encoded = sentencepiece_lattice.encode(docs)
-    decoded = sentencepiece_lattice.decode(encoded).select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.xxhash64("text").alias("_hash"))
-    original = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_original"))
-    return decoded.join(original, "doc_id").select("doc_id", "n_pieces", "ids", (F.col("_hash") == F.col("_original")).alias("restored"))
+    decoded = sentencepiece_lattice.decode(sentencepiece_lattice.encode(table(spark, data_dir, "documents")))
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.crc32("text") == F.col("text_crc32")).alias("restored"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

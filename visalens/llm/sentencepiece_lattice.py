@@ -11,14 +11,16 @@ The best path is the one with the largest sum of piece scores.  For vocabularies
 that were trained by merging pairs, this can cut a word differently from the merge
 order; the ids decode to the same text either way.
 
-Documents and word encodings meet in blocks of BLOCK consecutive doc_ids, which
-bounds what a task holds and lets equal words of neighbouring documents travel once.
+Encodings of frequent words go to every task; their number is bounded by FREQUENT.
+Those of all other words meet the documents that use them in blocks of BLOCK
+consecutive doc_ids, which bounds what a task holds.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,9 @@ from pyspark.sql import functions as F
 
 from visalens.llm.storage import written
 
-BLOCK = 4000
+BLOCK = 500
+#: A word is frequent if it makes up one in FREQUENT of all words or more, so there are at most FREQUENT such words.
+FREQUENT = 1_000_000
 #: Words: a marked or unmarked run of ASCII letters and non-ASCII characters, a run of others, or a line
 #: feed; ▁ stands for a space.  Only plain ranges are used, so every regular-expression engine agrees.
 WORD = r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]+|▁?[\x00-\x09\x0B-\x40\x5B-\x60\x7B-\x7F]+|▁|\n"
@@ -104,24 +108,35 @@ def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) ->
 
 
 def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """doc_id and ids (the piece ids of the whole text) of every document; null and empty texts have none."""
-    pieces = piece_table(docs.sparkSession, model_file)
-    texts = docs.select("doc_id", "text", F.floor(F.col("doc_id") / BLOCK).alias("block"))
-    used = texts.select("block", F.explode(words(F.coalesce("text", F.lit("")))).alias("word")).distinct()
-    used = written(used, "words")
-    known = encode_words(used.select("word").distinct(), pieces, byte_ids(model_file))
+    """doc_id, ids (the piece ids of the whole text) and text_crc32 of every document.
 
-    def look_up(texts: pd.DataFrame, lexicon: pd.DataFrame) -> pd.DataFrame:
-        ids = dict(zip(lexicon["word"], lexicon["ids"]))
-        none = [np.zeros(0, np.int32)]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": [np.concatenate(none + [ids[w] for w in words_of(t)]) for t in texts["text"]]})
+    Null and empty texts have no ids.  text_crc32 lets a reader prove that the ids decode to the text.
+    """
+    spark = docs.sparkSession
+    pieces, bytes_of = piece_table(spark, model_file), byte_ids(model_file)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("doc_id") / BLOCK).alias("block"))
+    counts = written(texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count(), "words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    is_frequent = F.col("count") * FREQUENT >= total
+    # Every word becomes dozens of edges: a set number of partitions keeps Spark from merging the small word table into few tasks.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    encoded = lambda kept: encode_words(counts.filter(kept).select("word").repartition(partitions, "word"), pieces, bytes_of)
+
+    frequent = spark.sparkContext.broadcast({row["word"]: np.array(row["ids"], np.int32).tobytes() for row in encoded(is_frequent).toLocalIterator()})
+    used = texts.select(F.col("block").alias("user"), F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    rare = used.join(F.broadcast(counts.filter(is_frequent).select("word")), "word", "left_anti").join(encoded(~is_frequent), "word")
+
+    def look_up(texts: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
+        known = frequent.value | {w: np.asarray(i, np.int32).tobytes() for w, i in zip(rare["word"], rare["ids"])}
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, words_of(t))), np.int32) for t in texts["text"]]
+        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": ids, "text_crc32": [zlib.crc32(t.encode()) for t in texts["text"]]})
 
-    lexicon = used.join(known, "word").select("block", "word", "ids")
-    return texts.groupBy("block").cogroup(lexicon.groupBy("block")).applyInPandas(look_up, "doc_id long, ids array<int>")
+    by_block = texts.groupBy("block").cogroup(rare.groupBy("user"))
+    return by_block.applyInPandas(look_up, "doc_id long, ids array<int>, text_crc32 long")
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """doc_id, ids and the text that the ids stand for."""
+    """The rows of ``encode`` with the text that the ids stand for."""
     from sentencepiece import SentencePieceProcessor
 
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
