@@ -33,10 +33,9 @@ BLOCK = 500
 #: A word is frequent if it makes up one in FREQUENT of all words or more, so there are at most FREQUENT such words.
 FREQUENT = 1_000_000
 #: Words: a marked or unmarked run of ASCII letters and non-ASCII characters, a run of others, or a line
-#: feed; ▁ stands for a space.  Only plain ranges are used, so every regular-expression engine agrees.
-WORD = r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]+|▁?[\x00-\x09\x0B-\x40\x5B-\x60\x7B-\x7F]+|▁|\n"
-#: Longer words are cut into parts of so many characters.
-PART = 48
+#: feed; ▁ stands for a space.  Longer runs are cut after 48 characters.  Only plain ranges are used, so
+#: every regular-expression engine agrees.
+WORD = r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]{1,48}|▁?[\x00-\x09\x0B-\x40\x5B-\x60\x7B-\x7F]{1,48}|▁|\n"
 BYTE_SCORE = -1e6
 
 
@@ -67,16 +66,12 @@ def words(text: Column) -> Column:
     A ▁ in the text itself is indistinguishable from a space, as in the vocabulary.
     """
     marked = F.concat(F.lit("▁"), F.translate(text, " ", "▁"))
-    found = F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))
-    parts = lambda w: F.transform(F.sequence(F.lit(1), F.length(w), F.lit(PART)), lambda k: F.substring(w, k, F.lit(PART)))
-    long = F.exists(found, lambda w: F.length(w) > PART)
-    return F.when(text == "", F.array().cast("array<string>")).when(long, F.flatten(F.transform(found, parts))).otherwise(found)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0)))
 
 
-def words_of(text: str | None) -> list[str]:
+def words_of(text: str) -> list[str]:
     """The same for one text inside a task."""
-    found = re.findall(WORD, "▁" + text.replace(" ", "▁")) if text else []
-    return [w[a : a + PART] for w in found for a in range(0, len(w), PART)]
+    return re.findall(WORD, "▁" + text.replace(" ", "▁")) if text else []
 
 
 def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) -> DataFrame:
@@ -122,7 +117,7 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     encoded = lambda kept: encode_words(counts.filter(kept).select("word").repartition(partitions, "word"), pieces, bytes_of)
 
-    frequent = spark.sparkContext.broadcast({row["word"]: np.array(row["ids"], np.int32).tobytes() for row in encoded(is_frequent).toLocalIterator()})
+    frequent = spark.sparkContext.broadcast({row["word"]: np.array(row["ids"], np.int32).tobytes() for row in encoded(is_frequent).collect()})
     used = texts.select(F.col("block").alias("user"), F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     rare = used.join(F.broadcast(counts.filter(is_frequent).select("word")), "word", "left_anti").join(encoded(~is_frequent), "word")
 
