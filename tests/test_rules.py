@@ -102,6 +102,14 @@ def test_decode_round_trips_masks(spark):
     assert groups == ["DevOp", "Back end"]
 
 
+def test_decode_one_group(spark):
+    last = TX.SKILLS[-1]
+    members = [t.name for t in TX.SKILLS if t.group == last.group]
+    df = spark.createDataFrame([((1 << len(TX.SKILLS)) - 1,), (1 << (len(TX.SKILLS) - 1),), (0,)], "m long")
+    got = [r[0] for r in df.select(TX.decode("m", TX.SKILLS, last.group)).collect()]
+    assert got == [members, [last.name], []]
+
+
 def test_legacy_decoder(spark):
     df = spark.createDataFrame([(32768,), (0,), (2,), (1 | (1 << 22),)], "m long")
     got = {r[0]: (r[1], r[2]) for r in df.select("m", *TX.decode_legacy("m")).collect()}

@@ -169,10 +169,13 @@ def _named_array(items: list[tuple[str, str]]) -> Column:
     return F.expr(f"filter(array({cases}), x -> x IS NOT NULL)")
 
 
-def decode(mask: str, tags: tuple[Tag, ...]) -> Column:
-    """Names of the set bits, in bit order."""
+def decode(mask: str, tags: tuple[Tag, ...], group: str | None = None) -> Column:
+    """Names of the set bits, in bit order; with ``group``, only those of that group.
+
+    ``tags`` is always the whole taxonomy, since a tag's place in it is its bit.
+    """
     m = _ref(mask)
-    return _named_array([(has_bit_sql(m, i), t.name) for i, t in enumerate(tags)])
+    return _named_array([(has_bit_sql(m, i), t.name) for i, t in enumerate(tags) if group in (None, t.group)])
 
 
 def decode_groups(mask: str, tags: tuple[Tag, ...] = SKILLS) -> Column:
