@@ -212,6 +212,25 @@ def test_main_text_of_pages(spark):
     assert got == {**{k: text + "\nx" * k for k in range(4)}, 10: text, 11: text, 12: text, 20: "", 21: "plain < text"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>One<p>Two</html>",
+        "<head><title>T</title><div><p>One</p><p>Two</p></div>",
+        "<head><title>T</title>One<p>Two",
+        "<body><nav><ul><li>Menu<li>More</ul></nav><div><p>One<form><p>Mail<div>Send</div></form><p>Two</div>",
+        "<body><div><nav><p>Menu</div><div>One</div><select><option>a<option>b</select><p>Two",
+    ],
+)
+def test_elements_without_end_tags_end_where_html_ends_them(page):
+    assert [text for _, text in html_extraction.blocks(page)] == ["One", "Two"]
+
+
+def test_marked_elements_without_end_tags():
+    page = "<body><p>One<p class='notice'>Cookies<p>Two<ul><li class='share'>Send<li>Three</ul><p>Four"
+    assert [text for _, text in html_extraction.blocks(page)] == ["One", "Two", "Three", "Four"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (near_dedup.near_duplicates(none), substring_dedup.passage_report(none), suffix_dedup.string_report(none), sentencepiece_lattice.encode(none)):

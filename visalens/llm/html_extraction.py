@@ -42,6 +42,23 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title"}
+# End tags that HTML lets pages leave out: what a new element ends, and the elements that such an end does not reach out of.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+ENDS_P = {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figcaption", "figure", "footer",
+    "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul",
+    "li", "dt", "dd",
+}
+CELLS, ROWS = {"td", "th"}, {"tbody", "thead", "tfoot"}
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("option", "optgroup"), ({"option"}, {"select"})),
+    **dict.fromkeys(CELLS, (CELLS, {"table", "tr"})),
+    "tr": ({"tr", "caption", "colgroup"}, {"table"}),
+    **dict.fromkeys(ROWS, ({*ROWS, "tr", "caption", "colgroup"}, {"table"})),
+}
+P_SCOPE = {"table", "td", "th", "caption", "button", "object", "template"}
 MAIN = ("article", "main")
 SAMPLE = 12
 
@@ -70,10 +87,25 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             at = end.start() if end else len(page)
 
 
+def end_implied(path: list[str], name: str) -> None:
+    """Takes off ``path`` the elements that end where the element ``name`` begins."""
+    if "head" in path and name not in IN_HEAD and name != "head":
+        del path[path.index("head") :]
+    for ended, scope in (({"p"}, P_SCOPE) if name in ENDS_P else ((), ()), ENDS.get(name, ((), ()))):
+        if ended:
+            at = next((i for i in range(len(path) - 1, -1, -1) if path[i] in ended or path[i] in scope), None)
+            if at is not None and path[at] in ended:
+                del path[at:]
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(path of containers, text) of every block outside skipped elements, white space made single."""
+    """(path of containers, text) of every block outside skipped elements, white space made single.
+
+    An element without an end tag ends where HTML ends it: at an element that
+    cannot stand in it, or with its parent.
+    """
     path: list[str] = []
-    skipping: list[str] = []
+    skipped = 0  # length of the path with the skipped element, 0 outside of one
     held: list[str] = []
 
     def block() -> Iterator[tuple[tuple[str, ...], str]]:
@@ -83,26 +115,28 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             yield tuple(path), text
 
     for kind, name in tokens(page):
-        if skipping:
-            if kind in ("open", "skip") and name == skipping[0]:
-                skipping.append(name)
-            elif kind == "close" and name == skipping[0]:
-                skipping.pop()
-        elif kind == "text":
-            held.append(name)
-        elif name in INLINE:
-            if kind == "skip":
-                skipping = [name] if name not in VOID else []
-        else:
+        if kind == "text":
+            if skipped and path[-1] == "head" and name.strip():  # a head holds no text of its own
+                path.pop()
+                skipped = 0
+            if not skipped:
+                held.append(name)
+            continue
+        if not skipped and name not in INLINE:
             yield from block()
-            if kind == "skip":
-                skipping = [name] if name not in VOID else []
-            elif kind == "open" and name not in VOID:
-                if name == "p" and "p" in path:  # a paragraph ends where the next one begins
-                    del path[path.index("p") :]
-                path.append(name)
-            elif kind == "close" and name in path:
+        if kind == "close":
+            if name in path:
                 del path[len(path) - 1 - path[::-1].index(name) :]
+        else:
+            end_implied(path, name)
+            if len(path) < skipped:
+                skipped = 0
+            if name not in VOID and (skipped or kind == "skip" or name not in INLINE):
+                path.append(name)
+                if kind == "skip" and not skipped:
+                    skipped = len(path)
+        if len(path) < skipped:
+            skipped = 0
     yield from block()
 
 
