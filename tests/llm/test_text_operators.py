@@ -223,12 +223,26 @@ def test_main_text_of_pages(spark):
     ],
 )
 def test_elements_without_end_tags_end_where_html_ends_them(page):
-    assert [text for _, text in html_extraction.blocks(page)] == ["One", "Two"]
+    found = [(slot, text) for slot, text in html_extraction.blocks(page)]
+    assert [text for slot, text in found if not any(map(html_extraction.beside, slot.split("/")))] == ["One", "Two"]
 
 
 def test_marked_elements_without_end_tags():
     page = "<body><p>One<p class='notice'>Cookies<p>Two<ul><li class='share'>Send<li>Three</ul><p>Four"
-    assert [text for _, text in html_extraction.blocks(page)] == ["One", "Two", "Three", "Four"]
+    marked = {"body/p.notice": ["Cookies"], "body/ul/li.share": ["Send"]}
+    found = list(html_extraction.blocks(page))
+    assert {slot: [text for at, text in found if at == slot] for slot in marked} == marked
+    assert [text for slot, text in found if slot not in marked] == ["One", "Two", "Three", "Four"]
+
+
+def test_text_of_the_wrapper_is_left_out_whatever_its_name(spark):
+    page = (
+        "<body><div class='x'><div class='top'>Home</div><h1 class='post-header'>Title {0}</h1><p>Read our terms</p>"
+        "<p class='related-work'>Text {0}</p><p>{1}</p><div class='q'>Write to us</div></div></body>"
+    )
+    rows = [(k, f"http://a.example/{k}", page.format(k, "Often said" if k % 2 else f"Rare {k}")) for k in range(8)]
+    got = {r.page_id: r.text for r in html_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Title {k}\nText {k}\n" + ("Often said" if k % 2 else f"Rare {k}") for k in range(8)}
 
 
 def test_empty_tables(docs):
