@@ -245,6 +245,14 @@ def test_text_of_the_wrapper_is_left_out_whatever_its_name(spark):
     assert got == {k: f"Title {k}\nText {k}\n" + ("Often said" if k % 2 else f"Rare {k}") for k in range(8)}
 
 
+def test_rare_templates_of_a_large_host(spark):
+    common = "<body><section><p>Post {0}</p></section><div>Imprint</div></body>"
+    rare = "<body><div class='m'>Home</div><div class='t'><p>Story {0}</p><p>All rights reserved</p></div></body>"
+    rows = [(k, f"http://a.example/{k}", (rare if k % 40 == 7 else common).format(k)) for k in range(200)]
+    got = {r.page_id: r.text for r in html_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Story {k}" if k % 40 == 7 else f"Post {k}" for k in range(200)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (near_dedup.near_duplicates(none), substring_dedup.passage_report(none), suffix_dedup.string_report(none), sentencepiece_lattice.encode(none)):
