@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from visalens.llm import decontamination, html_extraction, language_id, near_dedup, neighbours, quality
 from visalens.llm import sentencepiece_lattice, substring_dedup, suffix_dedup, token_output
 from visalens.llm.groups import components
+from visalens.llm.shared_passages import Windows, covered, shared_spans
 
 SCHEMA = "doc_id long, text string, lang string, cluster string, anchor string"
 
@@ -253,6 +254,34 @@ def test_rare_templates_of_a_large_host(spark):
     assert got == {k: f"Story {k}" if k % 40 == 7 else f"Post {k}" for k in range(200)}
 
 
+def test_frequent_passage_in_many_surroundings_is_not_gathered(spark):
+    line = " ".join(prose(50, 10))
+    rows = [(k, " ".join([*prose(100 + k % 290, 12), line, *prose(1000 + k, 12)])) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for windows, resolve, across in (
+        (Windows(13, 5, True), substring_dedup._first_documents(13), True),
+        (Windows(80, 32, False), suffix_dedup._repeats(80), False),
+    ):
+
+        def small(frame, resolve=resolve):
+            assert frame["anchor"].value_counts().max() <= 50
+            return resolve(frame)
+
+        got = {r.doc_id: covered(r.spans, 2000) for r in shared_spans(docs, windows, small, across, most=50).collect()}
+        texts = [text.encode().split() if windows.words else text.encode() for _, text in rows]
+        places: dict[object, list[int]] = {}
+        for k, text in enumerate(texts):
+            for i in range(len(text) - windows.width + 1):
+                places.setdefault(tuple(text[i : i + windows.width]), []).append(k)
+        want = {}
+        for k, text in enumerate(texts):
+            for i in range(len(text) - windows.width + 1):
+                at = places[tuple(text[i : i + windows.width])]
+                if at[0] < k if across else len(at) > 1:
+                    want.setdefault(k, np.zeros(2000, bool))[i : i + windows.width] = True
+        assert want and got.keys() == want.keys() and all((got[k] == want[k]).all() for k in want)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (near_dedup.near_duplicates(none), substring_dedup.passage_report(none), suffix_dedup.string_report(none), sentencepiece_lattice.encode(none)):

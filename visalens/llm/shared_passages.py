@@ -12,7 +12,10 @@ share theirs.  A segment is a run of windows with one anchor.
    distinct segment once.  All windows that could be equal meet there.
 4. The verdict goes back to each occurrence and becomes spans per document.
 
-A frequent passage is one merged segment in step 3, whatever its copies.
+A frequent passage is one merged segment in step 3, whatever its copies.  A short
+frequent line in ever new surroundings is not: its anchor has as many distinct
+segments as documents.  Such an anchor's windows are counted one by one instead,
+by a hash of the whole window, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visalens.llm.storage import written
-from visalens.llm.token_hash import BYTE, U, mix, run_hashes, slices, word_hashes
+from visalens.llm.token_hash import BASE, BYTE, U, mix, run_hashes, slices, word_hashes
 
 RUNS = "array<struct<first:int,last:int,origin:bigint>>"
 
@@ -146,12 +149,54 @@ def _whole_anchors(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.Dat
         yield frame
 
 
+def _single_windows(windows: Windows):
+    def single(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every window of each segment, known by two hashes of all its tokens."""
+        for whole in frames:
+            for frame in (whole.iloc[k : k + 1000] for k in range(0, len(whole), 1000)):
+                tokens, bounds = windows.tokens(frame["segment"].tolist())
+                count = np.diff(bounds) - windows.width + 1
+                row = np.repeat(np.arange(len(frame)), count)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                hashes = [run_hashes(t, windows.width)[bounds[row] + at].view(np.int64) for t in (tokens, mix(tokens ^ BASE))]
+                rows = frame[["anchor", "key", "first_doc", "copies"]].iloc[row]
+                yield rows.assign(at=at.astype(np.int32), window=hashes[0], check=hashes[1])
+
+    return single
+
+
+def _joined_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Neighbouring windows with one origin as one run."""
+    for frame in frames:
+        runs = []
+        for found in frame["found"]:
+            out: list[dict] = []
+            for w in found:
+                if out and out[-1]["last"] == w["at"] - 1 and out[-1]["origin"] == w["origin"]:
+                    out[-1]["last"] = w["at"]
+                else:
+                    out.append({"first": w["at"], "last": w["at"], "origin": w["origin"]})
+            runs.append(out)
+        yield frame[["anchor", "key"]].assign(runs=pd.Series(runs, frame.index, object))
+
+
+def _frequent_runs(segments: DataFrame, windows: Windows, across: bool) -> DataFrame:
+    """(anchor, key, runs) as from an index, for segments of anchors that have too many for one."""
+    single = segments.mapInPandas(_single_windows(windows), "anchor long, key long, first_doc long, copies long, at int, window long, check long")
+    origin = F.min("first_doc") if across else F.lit(None).cast("long")
+    repeated = single.groupBy("window", "check").agg(origin.alias("origin"), F.sum("copies").alias("all")).filter("all > 1").drop("all")
+    found = single.select("anchor", "key", "at", "window", "check").join(repeated, ["window", "check"])
+    found = found.groupBy("anchor", "key").agg(F.sort_array(F.collect_list(F.struct("at", "origin"))).alias("found"))
+    return found.mapInPandas(_joined_windows, f"anchor long, key long, runs {RUNS}")
+
+
 def shared_spans(
     docs: DataFrame,
     windows: Windows,
     resolve: Callable[[pd.DataFrame], list[list[tuple[int, int, int | None]]]],
     across: bool,
     batch_bytes: int = 1 << 20,
+    most: int = 1024,
 ) -> DataFrame:
     """(doc_id, spans) of the documents with windows to remove; spans holds first token and end of each run of windows.
 
@@ -159,6 +204,7 @@ def shared_spans(
     gives, for each, runs of windows (first, last, origin).  A run counts in the
     documents after ``origin``, or in all if that is null.  With ``across`` only
     passages found in two documents matter, otherwise also repeats inside one.
+    Anchors with more than ``most`` distinct segments are resolved window by window.
     """
     texts = docs.select("doc_id", "text")
     by_anchor = Window.partitionBy("anchor").orderBy("doc_id")
@@ -173,13 +219,22 @@ def shared_spans(
         F.first("segment").alias("segment"), F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")
     )
 
+    # Counted by anchor first, so that only the few frequent ones have their segments told apart.
+    frequent = found.join(F.broadcast(found.groupBy("anchor").count().filter(F.col("count") > most).select("anchor")), "anchor")
+    frequent = frequent.select("anchor", "key").distinct().groupBy("anchor").count().filter(F.col("count") > most).select("anchor")
+    frequent = written(frequent, "anchors")
+    some_frequent = not frequent.isEmpty()
+    gathered = distinct.join(F.broadcast(frequent), "anchor", "left_anti") if some_frequent else distinct
+
     def verdict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _whole_anchors(frames, batch_bytes):
             runs = resolve(frame)
             some = [bool(r) for r in runs]
             yield pd.DataFrame({"anchor": frame["anchor"][some], "key": frame["key"][some], "runs": pd.Series([r for r in runs if r], frame.index[some], object)})
 
-    runs = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(verdict, f"anchor long, key long, runs {RUNS}")
+    runs = gathered.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(verdict, f"anchor long, key long, runs {RUNS}")
+    if some_frequent:
+        runs = runs.unionByName(_frequent_runs(distinct.join(F.broadcast(frequent), "anchor", "left_semi"), windows, across))
     removed = F.filter("runs", lambda r: r.origin.isNull() | (r.origin < F.col("doc_id")))
     span = F.transform(removed, lambda r: F.struct((F.col("first") + r.first).alias("first"), (F.col("first") + r.last + windows.width).alias("end")))
     spans = found.select("doc_id", "anchor", "key", "first").join(runs, ["anchor", "key"]).select("doc_id", span.alias("spans"))
