@@ -15,6 +15,7 @@ from visalens.llm import (
     near_dedup,
     neighbours,
     quality,
+    secret_scan,
     sentencepiece_lattice,
     substring_dedup,
     suffix_dedup,
@@ -85,3 +86,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_extraction.extract(table(spark, data_dir, "pages"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every document."""
+    return secret_scan.secret_report(table(spark, data_dir, "documents"))
