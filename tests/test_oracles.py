@@ -7,10 +7,10 @@ import duckdb
 import pytest
 
 from helpers import as_multiset, rows_of
-from visalens.plans import model_queries, oracles, petition_queries, posting_queries, salary_queries, study_queries
+from visalens.plans import employer_queries, model_queries, oracles, petition_queries, posting_queries, salary_queries, study_queries
 from visalens.streaming import pages_stream, profiles_stream
 
-MODULES = (petition_queries, posting_queries, salary_queries, study_queries, model_queries, pages_stream, profiles_stream)
+MODULES = (employer_queries, petition_queries, posting_queries, salary_queries, study_queries, model_queries, pages_stream, profiles_stream)
 ORACLES = oracles.oracle_queries()
 
 

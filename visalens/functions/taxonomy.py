@@ -41,8 +41,6 @@ LANGUAGES = (
     Tag("SQL", r"sql"),
 )
 
-# Languages that have detectors but set no bit.
-
 # Flag-column names for the nine language bits, in bit order.
 LANGUAGE_FLAG_COLUMNS = ("c", "cpp", "python", "java", "javascript", "go", "scala", "csharp", "sql")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,19 +104,20 @@ def petition_row_funnel(raw: DataFrame) -> DataFrame:
 SALARY_REQUIRED = ("employer", "job_title", "base_salary", "case_status", "state", "year", "month")
 
 
-def clean_salary_filings(filings: DataFrame) -> DataFrame:
+def clean_salary_filings(filings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Complete filings with the salary employer key and the filing role.
 
     ``employer`` is the salary-style key, ``employer_raw`` the name as filed
     (later joins key from it with other rule sets), ``job_title`` the role.
-    Repeated filings stay: each is its own row_index.
+    Repeated filings stay: each is its own row_index.  ``keep`` names further
+    columns to pass on.
     """
     return drop_incomplete(filings, SALARY_REQUIRED).select(
         "row_index",
         K.employer_key("employer", K.SALARY).alias("employer"),
         F.col("employer").alias("employer_raw"),
         filing_role("job_title").alias("job_title"),
-        "base_salary", "case_status", "state", "year", "month",
+        "base_salary", "case_status", "state", "year", "month", *keep,
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visalens.functions.roles import filing_role, harmonized_role
 from visalens.operators import profiles
+from visalens.operators import skill_bundles as bundles
 from visalens.plans import common
 from visalens.sources import tables
 
@@ -76,3 +77,8 @@ def harmonized_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     filing = filing_roles(spark, data_dir).select(F.lit("filing").alias("source"), F.col("role").alias("role_in")).distinct()
     both = posting.unionByName(filing)
     return both.withColumn("role", harmonized_role("role_in"))
+
+
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages and skills that adverts ask for together, with how often and how far above chance."""
+    return bundles.skill_bundles(common.decoded_postings(spark, data_dir))

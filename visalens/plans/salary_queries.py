@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visalens.operators import cleaning, petitions, profiling, salaries, studies
+from visalens.operators import cleaning, filing_checks, petitions, profiling, salaries, salary_model, studies
 from visalens.plans import common
+from visalens.session import checkpoint_root
 from visalens.sources import tables
 from visalens.sources.salary_pages import ingest_salary_pages as extract_filings
 
@@ -94,3 +97,16 @@ def salary_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(F.col("step").cast("int"), "stage", "rows")
+
+
+def salary_filing_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty filings with their reasons; checked and quarantined filings are written below ``spark.checkpoint.dir``."""
+    out = f"{checkpoint_root(spark)}/salary_filing_checks/{uuid.uuid4().hex}"
+    _, quarantine = filing_checks.check_filings(tables.salary_filings(spark, data_dir), tables.state_codes(spark, data_dir), out)
+    return quarantine.select("row_index", "reasons")
+
+
+def expected_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each filing should pay; the fitted model and its error are kept below ``spark.checkpoint.dir``."""
+    out = f"{checkpoint_root(spark)}/expected_salary_model/{uuid.uuid4().hex}"
+    return salary_model.salary_model_job(tables.salary_filings(spark, data_dir), common.job_profiles(spark, data_dir), out)

@@ -9,8 +9,8 @@ its output instead of appending to it.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ from pyspark.sql import types as T
 RECORD_SEPARATOR = "-+*-"
 
 
+def ticked(name: str) -> str:
+    """A column name that may hold dots or spaces, as Spark wants it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet, replacing what ``path`` held."""
     writer = df.write.mode("overwrite")
@@ -39,31 +44,50 @@ def write_report(df: DataFrame, path: str) -> None:
     write_csv(df, path, header=True, single_file=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",", multi_line: bool = False) -> DataFrame:
+def whole_number(value: Column) -> Column:
+    """Whether a text is exactly how an integer prints, so that the number loses nothing of it."""
+    return value.try_cast("int").cast("string").eqNullSafe(value)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",", infer: bool = False
+) -> DataFrame:
     """Read CSV files with headers into one table, binding columns by each file's own header.
 
-    Files are grouped by header line and each group is read with its own column
-    names, so files with more, fewer or reordered columns all come back.  With a
-    ``schema`` the declared columns are kept and cast (null where a value does not
-    parse); without one all columns of all files are kept as text.  A column that
-    a file lacks is null.  ``multi_line`` allows line breaks inside quotes, at the
-    price of one task for each file.
+    Files may have more, fewer or reordered columns; a column that a file lacks is
+    null, and of columns with the same name the first counts.  With a ``schema``
+    the declared columns are kept and cast (null where a value does not parse).
+    Without one all columns of all files are kept as text; ``infer`` makes those
+    integers whose every value is an integer as it prints, so leading zeros and
+    thousands commas keep a column text.  Empty values are null.
+
+    Values may hold line breaks inside quotes.  Files are then read by one task
+    each; without such values, large files are split.
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
-    top = lines.filter("at = 0").withColumn("row", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "row").alias("header"))
-    wanted = None if schema is None else {f.name: f.dataType for f in schema.fields}
-    parts = []
-    for header, files in top.groupBy("header").agg(F.sort_array(F.collect_list("file"))).orderBy("header").collect():
-        names = next(csv.reader([header.lstrip("\ufeff")], delimiter=sep))
-        own = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
-        reader = spark.read.schema(own).option("header", True).option("enforceSchema", True).option("sep", sep).option("escape", '"')
-        part = reader.option("multiLine", multi_line).csv(files)
-        found = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(names)))}
-        kinds = wanted or dict.fromkeys(names, T.StringType())
-        parts.append(part.select(*[found.get(n, F.lit(None).cast("string")).try_cast(kind).alias(n) for n, kind in kinds.items()]))
-    if not parts:
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    first = F.min_by(F.when(F.col("at") == 0, F.col("value")), F.struct("at", "row"))
+    tops = lines.withColumn("row", F.monotonically_increasing_id()).groupBy("file").agg(first.alias("header"), F.max(quotes % 2).alias("open"))
+    # One row for each file, like Spark's own list of them.
+    files = [(r.file, next(csv.reader([r.header.lstrip("\ufeff")], delimiter=sep), []), r.open) for r in tops.orderBy("file").collect()]
+    if not files:
         return spark.createDataFrame([], schema or T.StructType([]))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = list(dict.fromkeys(name for _, found, _ in files for name in found))
+    layouts = spark.createDataFrame([(file, found) for file, found, _ in files], "file string, names array<string>")
+
+    own = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max(len(found) for _, found, _ in files))])
+    reader = spark.read.schema(own).option("header", True).option("enforceSchema", True).option("sep", sep).option("escape", '"')
+    rows = reader.option("multiLine", any(is_open for _, _, is_open in files)).csv(path)
+    rows = rows.select(F.array(*own.names).alias("values"), F.col("_metadata.file_path").alias("file")).join(F.broadcast(layouts), "file")
+    place = lambda name: (F.array_position("names", name) - 1).cast("int")
+    value = lambda name: F.when(place(name) >= 0, F.nullif(F.get("values", place(name)), F.lit("")))
+    if schema is not None:
+        return rows.select(*(value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields))
+    table = rows.select(*(value(name).alias(name) for name in names))
+    if not infer:
+        return table
+    numbers = table.agg(*(F.bool_and(whole_number(F.col(ticked(n))) | F.col(ticked(n)).isNull()).alias(f"n{i}") for i, n in enumerate(names))).first()
+    return table.select(*(F.col(ticked(n)).cast("int" if numbers[i] else "string").alias(n) for i, n in enumerate(names)))
 
 
 def read_positional(
@@ -97,7 +121,10 @@ def write_records(df: DataFrame, path: str, sep: str = RECORD_SEPARATOR) -> None
 
 
 def read_records(spark: SparkSession, path: str, sep: str = RECORD_SEPARATOR) -> DataFrame:
-    """Read text records written by :func:`write_records`, skipping each file's header."""
+    """Read text records written by :func:`write_records`, skipping each file's header.
+
+    These files quote fields; :func:`read_raw_records` reads files that do not.
+    """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -107,6 +134,24 @@ def read_records(spark: SparkSession, path: str, sep: str = RECORD_SEPARATOR) ->
     )
 
 
+def read_raw_records(spark: SparkSession, path: str, header: str, sep: str = RECORD_SEPARATOR, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines of text files as (line, fields), split at every ``sep``; quotes have no meaning.
+
+    Lines equal to ``header`` are left out wherever they stand.  ``keep`` names
+    text columns that the folder layout gives, such as ``source_file=a.csv``.
+    """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("value", *keep)])
+    lines = spark.read.schema(schema).text(path).filter(F.col("value") != header)
+    return lines.select(F.col("value").alias("line"), F.split("value", re.escape(sep), -1).alias("fields"), *keep)
+
+
+def write_in_two(df: DataFrame, sound: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` in one pass as two tables, rows that are ``sound`` and a quarantine of the others; returns both."""
+    df.withColumn("table", F.when(sound, "sound").otherwise("quarantine")).write.mode("overwrite").partitionBy("table").parquet(path)
+    written = df.sparkSession.read.schema(T.StructType([*df.schema.fields, T.StructField("table", T.StringType())])).parquet(path)
+    return tuple(written.filter(F.col("table") == name).drop("table") for name in ("sound", "quarantine"))
+
+
 def tuple_line(*cols: Column) -> Column:
     """'(a,b,c)' text of the given columns."""
     return F.concat(F.lit("("), F.concat_ws(",", *[c.cast("string") for c in cols]), F.lit(")"))

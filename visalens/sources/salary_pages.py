@@ -14,7 +14,7 @@ parallel inside whole-stage code generation, one page per row:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,19 +52,19 @@ def header_name(cell: Column) -> Column:
     return F.lower(F.regexp_replace(t, r"^\s+|\s+$", ""))
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """One row per data ``tr`` of each page: page_id, row_number, headers, cells."""
+def page_rows(pages: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
+    """One row per data ``tr`` of each page: its ``keys``, row_number, headers, cells."""
     rows = F.regexp_extract_all(F.col("html"), F.lit(ROW), 1)
-    staged = pages.select("page_id", rows.alias("_rows"))
+    staged = pages.select(*keys, rows.alias("_rows"))
     staged = staged.select(
-        "page_id",
+        *keys,
         F.transform(F.regexp_extract_all(F.get("_rows", 0), F.lit(HEAD_CELL), 1), header_name).alias("_headers"),
         F.filter(F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(1))), lambda r: r.contains("<td")).alias("_data"),
     )
     return staged.select(
-        "page_id", "_headers", F.posexplode("_data").alias("_pos", "_row")
+        *keys, "_headers", F.posexplode("_data").alias("_pos", "_row")
     ).select(
-        "page_id",
+        *keys,
         (F.col("_pos") + 1).cast("int").alias("row_number"),
         "_headers",
         F.transform(F.regexp_extract_all(F.col("_row"), F.lit(DATA_CELL), 1), cell_text).alias("_cells"),
@@ -76,22 +76,22 @@ def _by_header(name: str) -> Column:
     return F.when(idx > 0, F.get(F.col("_cells"), (idx - 1).cast("int")))
 
 
-def ingest_salary_pages(pages: DataFrame | Iterable[DataFrame]) -> DataFrame:
+def ingest_salary_pages(pages: DataFrame | Iterable[DataFrame], keys: Sequence[str] = ("page_id",)) -> DataFrame:
     """Typed filings from pages (a table, or several to be unioned).
 
-    Columns: page_id, row_number, employer, job_title, base_salary, location,
+    Columns: those of the page that ``keys`` names, row_number, employer, job_title, base_salary, location,
     submit_date, start_date, case_status, state, year, month.
     """
     if not isinstance(pages, DataFrame):
         pages = reduce(lambda a, b: a.unionByName(b), pages)
-    cells = page_rows(pages)
+    cells = page_rows(pages, keys)
     named = {col: _by_header(head) for head, col in HEADER_COLUMNS}
     salary = named["base_salary"]
     submit = F.try_to_date(named["submit_date"], DATE_FORMAT)
     location = named["location"]
     state = F.nullif(F.regexp_extract(location, r"(\S+)\s*$", 1), F.lit(""))
     return cells.select(
-        "page_id",
+        *keys,
         "row_number",
         named["employer"].alias("employer"),
         named["job_title"].alias("job_title"),

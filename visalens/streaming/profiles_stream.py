@@ -4,13 +4,10 @@ Postings are appended as files.  The stream decodes and tags each new row,
 and a stateful aggregation keyed by (company, role) ORs the masks into the
 state store, so the state is spread over tasks by key and checkpointed with
 the stream.  In update mode every micro-batch emits the full current masks
-of the profiles it changed; ``foreachBatch`` upserts them into the profiles
-table, which is a log partitioned by batch id:
-
-* a micro-batch replayed after a failure overwrites only its own partition
-  (dynamic partition overwrite), so nothing is lost or counted twice;
-* the current profile of a key is the OR over its logged versions, which
-  equals the newest version because masks only gain bits.
+of the profiles it changed, and ``foreachBatch`` merges them into the profiles
+table, which has one current row per profile (see ``current_table``).  Masks
+only gain bits, so merging is a bitwise OR, and a micro-batch that runs again
+after a failure changes nothing.
 
 Restarting with the same checkpoint location resumes after the last
 committed batch.
@@ -22,13 +19,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visalens.operators.profiles import MASKS, merge_profiles, profile_rows
+from visalens.operators.profiles import merge_profiles, profile_rows
 from visalens.session import checkpoint_root, file_stream
 from visalens.sources.postings import decode_postings
 from visalens.sources.tables import POSTINGS_RAW, stream_source
+from visalens.streaming.current_table import merge_batch, read_current
 
 
 def profile_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,37 +34,22 @@ def profile_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return merge_profiles(profile_rows(decode_postings(raw)))
 
 
-def _upsert(table_dir: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table_dir)
-        )
-
-    return write_batch
-
-
 def start_profile_stream(
     spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the stream; ``available_now`` processes what is there and stops."""
-    writer = (
-        profile_stream(spark, source)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert(table_dir))
-    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, table_dir, merge_profiles)
+
+    writer = profile_stream(spark, source).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The profiles table: newest masks per (company, role)."""
-    log = spark.read.parquet(table_dir)
-    return log.groupBy("company", "role").agg(*[F.bit_or(m).alias(m) for m in MASKS])
+    """The profiles table: current masks per (company, role)."""
+    return read_current(spark, table_dir)
 
 
 def posting_stream_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
