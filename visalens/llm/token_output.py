@@ -11,8 +11,10 @@ any block is decoded alone and without a loop over its ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -92,12 +94,17 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return out
 
 
+#: Where this pre-tokenizer always parts a text: before a space with a character behind it that is no white space.
+CUT = re.compile(r" (?=\S)")
+RUN = re.compile(r" \s")
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer file, each distinct word once.
 
-    This pre-tokenizer never joins a character to a single space behind it, so the
-    ids of a text are those of its pieces cut before each space.  Texts with
-    double spaces or with the text of a special token are encoded whole.
+    The ids of a text are those of its pieces cut at ``CUT``.  Pieces keep runs of
+    white space whole, whatever characters these mix.  Texts with the text of a
+    special token are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -108,27 +115,41 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.space = self.whole(" ")
-        self.known: dict[str, bytes] = {"": self.space}
+        self.known: dict[str, bytes] = {}
 
     def learn(self, words: Sequence[str]) -> None:
-        """Encodes new words as one text; a token that begins with a space begins the next word."""
-        for a in range(0, len(words), 500):
-            some = words[a : a + 500]
+        """Encodes new pieces, each with the space before it.
+
+        Those without a space inside are encoded as one text, where a token that
+        begins with a space begins the next piece.
+        """
+        plain = [w for w in words if " " not in w]
+        for a in range(0, len(plain), 500):
+            some = plain[a : a + 500]
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
             edges = [*np.flatnonzero(self.begins[ids]).tolist(), len(ids)]
             for word, first, end in zip(some, edges[:-1], edges[1:], strict=True):
                 self.known[word] = ids[first:end].tobytes()
+        for word in words:
+            if " " in word:
+                self.known[word] = self.whole(" " + word)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
+    def pieces(self, text: str | None) -> list[str] | None:
+        """The pieces of a text; None if it must be encoded whole."""
+        if not text or any(s in text for s in self.special):
+            return None
+        # Splitting at every space is quicker, and the same where no space is followed by white space or the end.
+        return CUT.split(text) if text[-1] == " " or RUN.search(text) else text.split(" ")
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """uint32 ids of each text; null is empty."""
-        split = [None if not t or "  " in t or any(s in t for s in self.special) else t.split(" ") for t in texts]
+        split = [self.pieces(t) for t in texts]
         wanted = {w for words in split if words for w in words[1:]}
         if len(self.known) + len(wanted) > CACHED_WORDS:
-            self.known = {"": self.space}
+            self.known = {}
         self.learn([w for w in wanted if w not in self.known])
         for text, words in zip(texts, split):
             if words:
@@ -138,6 +159,12 @@ class WordEncoder:
             yield np.frombuffer(found, np.uint32)
 
 
+@cache
+def encoder_of(path: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None) -> None:
     """Writes the token ids of every text to ``path``, documents in ascending doc_id order.
 
@@ -145,7 +172,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """
 
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, before, part = WordEncoder(tokenizer_file), 0, None
+        encoder, before, part = encoder_of(tokenizer_file), 0, None
         for frame in frames:
             part = int(frame["part"].iloc[0]) if len(frame) else part
             texts = frame["text"].tolist()
