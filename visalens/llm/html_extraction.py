@@ -225,12 +225,16 @@ def wrappers(pages: DataFrame) -> DataFrame:
     texts = texts.groupBy(*key, "text").agg(F.count("*").alias("on"), F.max("chars").alias("chars"))
     total = texts.groupBy(key).agg(F.count("*").alias("texts"), F.sum(F.col("on") * F.col("chars")).alias("chars"))
     common = texts.filter(F.col("on") >= FEWEST).join(held, key).filter(F.col("on") >= SHARE * F.col("pages"))
-    common = common.groupBy(key).agg(F.collect_list("text").alias("own"), F.sum(F.col("on") * F.col("chars")).alias("own_chars"))
+    # A heading such as "Summary" stands on every page and still belongs to each article.
+    heading = F.rlike("slot", F.lit(r"(^|/)h[1-6](\.[^/]*)?$"))
+    common = common.groupBy(key).agg(
+        F.count("*").alias("same"), F.collect_list(F.when(~heading, F.col("text"))).alias("own"), F.sum(F.col("on") * F.col("chars")).alias("own_chars")
+    )
     both = held.join(total, key).join(common, key, "left")
     return both.select(
         *key,
         "pages",
-        (F.col("texts") - F.coalesce(F.size("own"), F.lit(0))).alias("varying"),
+        (F.col("texts") - F.coalesce("same", F.lit(0))).alias("varying"),
         (F.col("chars") / F.col("pages")).alias("chars"),
         ((F.col("chars") - F.coalesce("own_chars", F.lit(0))) / F.col("pages")).alias("weight"),
         F.coalesce("own", F.array().cast("array<long>")).alias("own"),
@@ -264,8 +268,9 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
     read = pages.select("page_id", "url", host.alias("host"), F.pandas_udf(read_page, PAGE)("html").alias("page")).select("page_id", "url", "host", "page.*")
-    read = written(read.withColumn("template", F.xxhash64("groups")).drop("groups"), "pages")
-    joined = read.join(readings(read), ["host", "template", "slots"], "left")
+    read = written(read.withColumn("template", F.xxhash64("groups")).drop("groups"), "pages", compression="zstd")
+    # Written first: Spark then knows its size, and moves no page to meet a small table.
+    joined = read.join(written(readings(read), "readings"), ["host", "template", "slots"], "left")
     wanted = F.filter("blocks", lambda b: F.get("chosen", b.slot) & ~F.array_contains("own", F.xxhash64(F.get("slots", b.slot), b.text)))
     text = F.coalesce(F.array_join(F.transform(wanted, lambda b: b.text), "\n"), F.lit(""))
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
