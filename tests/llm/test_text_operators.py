@@ -137,6 +137,11 @@ def test_piece_ids_give_back_the_text_and_the_best_path(spark, docs, texts):
     assert got == {"aba": [1, 4], "ab": [3], "é": [1000 + 0xC3, 1000 + 0xA9]}
 
 
+def test_rare_words_get_the_same_ids_as_frequent_ones(docs):
+    ids = lambda share: {r.doc_id: r.ids for r in sentencepiece_lattice.encode(docs, frequent_share=share).collect()}
+    assert ids(1_000_000) == ids(50) == ids(0)
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -201,6 +206,22 @@ def test_token_table_equals_the_tokenizer(spark, docs, texts, tmp_path):
         start += len(want)
 
 
+def test_any_mix_of_white_space_is_encoded_like_the_tokenizer():
+    import os
+
+    encoder, draw = token_output.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(6)
+    texts = ["".join(draw.choices(["  ", " ", "\u00a0", "\n", "\t", "\u3000", "\x1c", "a", "b!", "don't", "é", "Ġ"], k=draw.randint(0, 14))) for _ in range(2000)]
+    for text, found in zip(["\u0020\u00a0" * 2, *texts], encoder.encode(["\u0020\u00a0" * 2, *texts])):
+        assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_headings_that_all_articles_share_stay(spark):
+    page = "<body><div class='m'>Home</div><div class='t'><h1>Case {0}</h1><h2>Summary</h2><p>Text {0}</p><p>All rights reserved</p></div></body>"
+    rows = [(k, f"http://a.example/{k}", page.format(k)) for k in range(9)]
+    got = {r.page_id: r.text for r in html_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Case {k}\nSummary\nText {k}" for k in range(9)}
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><script>a='<p>no</p>'</script></head><body><nav><ul><li>Menu</li></ul></nav><div class=\"ad\">Buy</div>"

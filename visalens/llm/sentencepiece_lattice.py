@@ -102,17 +102,18 @@ def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) ->
     return lattice.select("word", F.aggregate("edges", start, best, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
 
 
-def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, model_file: str | None = None, frequent_share: int = FREQUENT) -> DataFrame:
     """doc_id, ids (the piece ids of the whole text) and text_crc32 of every document.
 
     Null and empty texts have no ids.  text_crc32 lets a reader prove that the ids decode to the text.
+    Encodings of words that make up one in ``frequent_share`` of all words or more go to every task.
     """
     spark = docs.sparkSession
     pieces, bytes_of = piece_table(spark, model_file), byte_ids(model_file)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("doc_id") / BLOCK).alias("block"))
     counts = written(texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count(), "words")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    is_frequent = F.col("count") * FREQUENT >= total
+    is_frequent = F.col("count") * frequent_share >= total
     # Every word becomes dozens of edges: a set number of partitions keeps Spark from merging the small word table into few tasks.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     encoded = lambda kept: encode_words(counts.filter(kept).select("word").repartition(partitions, "word"), pieces, bytes_of)
@@ -122,8 +123,8 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     rare = used.join(F.broadcast(counts.filter(is_frequent).select("word")), "word", "left_anti").join(encoded(~is_frequent), "word")
 
     def look_up(texts: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        known = frequent.value | {w: np.asarray(i, np.int32).tobytes() for w, i in zip(rare["word"], rare["ids"])}
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, words_of(t))), np.int32) for t in texts["text"]]
+        common, own = frequent.value, {w: np.asarray(i, np.int32).tobytes() for w, i in zip(rare["word"], rare["ids"])}
+        ids = [np.frombuffer(b"".join([common.get(w) or own[w] for w in words_of(t)]), np.int32) for t in texts["text"]]
         return pd.DataFrame({"doc_id": texts["doc_id"], "ids": ids, "text_crc32": [zlib.crc32(t.encode()) for t in texts["text"]]})
 
     by_block = texts.groupBy("block").cogroup(rare.groupBy("user"))
