@@ -37,6 +37,7 @@ FREQUENT = 1_000_000
 #: every regular-expression engine agrees.
 WORD = r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]{1,48}|▁?[\x00-\x09\x0B-\x40\x5B-\x60\x7B-\x7F]{1,48}|▁|\n"
 BYTE_SCORE = -1e6
+WORDS_IN_TASK = 10_000
 
 
 def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame:
@@ -114,9 +115,11 @@ def encode(docs: DataFrame, model_file: str | None = None, frequent_share: int =
     counts = written(texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count(), "words")
     total = counts.agg(F.sum("count")).first()[0] or 0
     is_frequent = F.col("count") * frequent_share >= total
-    # Every word becomes dozens of edges: a set number of partitions keeps Spark from merging the small word table into few tasks.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    encoded = lambda kept: encode_words(counts.filter(kept).select("word").repartition(partitions, "word"), pieces, bytes_of)
+
+    def encoded(kept: Column) -> DataFrame:
+        """Every word becomes dozens of edges, so tasks get a bounded number of words instead of bytes."""
+        found = counts.filter(kept).select("word")
+        return encode_words(found.repartition(1 + found.count() // WORDS_IN_TASK, "word"), pieces, bytes_of)
 
     frequent = spark.sparkContext.broadcast({row["word"]: np.array(row["ids"], np.int32).tobytes() for row in encoded(is_frequent).collect()})
     used = texts.select(F.col("block").alias("user"), F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
