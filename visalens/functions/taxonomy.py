@@ -12,6 +12,7 @@ Patterns apply to the lower-cased description unless ``on_original`` is set.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -125,6 +126,19 @@ def _ref(c: str) -> str:
     return ident(c)
 
 
+PLAIN = re.compile(r"([\w #,/-]|\\\W)+")
+
+
+def found_sql(subject: str, pattern: str) -> str:
+    """SQL test whether a pattern occurs.  Most patterns are plain words, for which a text search is far cheaper."""
+    ways = pattern.split("|") if not re.search(r"[(\[]", pattern) else [pattern]
+    plain = [way for way in ways if PLAIN.fullmatch(way)]
+    tests = [f"contains({subject}, {quote(re.sub(r'\\(\W)', r'\1', way))})" for way in plain]
+    if rest := [way for way in ways if way not in plain]:
+        tests.append(f"{subject} RLIKE {quote('|'.join(rest))}")
+    return f"({' OR '.join(tests)})"
+
+
 def encode_sql(text: str, tags: tuple[Tag, ...], lowered: str | None = None) -> str:
     """SQL text of the bit mask of ``tags`` found in the column ``text``.
 
@@ -135,7 +149,7 @@ def encode_sql(text: str, tags: tuple[Tag, ...], lowered: str | None = None) ->
     terms = []
     for bit, tag in enumerate(tags):
         subject = original if tag.on_original else low
-        terms.append(f"CASE WHEN coalesce({subject} RLIKE {quote(tag.pattern)}, false) THEN {1 << bit}L ELSE 0L END")
+        terms.append(f"CASE WHEN coalesce({found_sql(subject, tag.pattern)}, false) THEN {1 << bit}L ELSE 0L END")
     return " | ".join(terms)
 
 

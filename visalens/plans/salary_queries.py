@@ -72,7 +72,8 @@ def salary_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.salary_filings(spark, data_dir)
     clean = common.clean_filings(spark, data_dir)
     rates = common.salary_rates(spark, data_dir)
-    medians = salaries.exact_median_salary(clean)
+    # Only groups are counted here, so no median is worked out.
+    medians = clean.select("year", "state", "employer").distinct().withColumn("salary_median", F.lit(0))
     obs = salaries.median_rate_observations(medians, rates)
 
     def count(df: DataFrame, step: int, stage: str) -> DataFrame:
