@@ -54,6 +54,20 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_large_groups_lose_no_link(docs, texts, monkeypatch):
+    """Tiles of three members; a chain whose ends are far from its head."""
+    found = lambda: sorted((r.doc_id, r.component_id) for r in near_dedup.near_duplicates(rows, 85).collect())
+    chain, words = [], prose(77, 150)
+    for k in range(12):
+        words = words[: 9 * k] + ["x" + str(k)] + words[9 * k + 1 :]
+        chain.append((1000 - 7 * k, " ".join(words)))
+    rows = docs.select("doc_id", "text").unionByName(docs.sparkSession.createDataFrame(chain, "doc_id long, text string"))
+    expected = found()
+    monkeypatch.setattr(near_dedup, "TILE", 3)
+    assert found() == expected
+    assert {c for d, c in expected if d in dict(chain)} == {1000 - 77}
+
+
 def test_signature_keys_find_every_pair_within_the_distance():
     draw = np.random.default_rng(0)
     one = draw.integers(0, 1 << 20, (300, 24)).astype(np.uint64)

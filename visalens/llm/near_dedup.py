@@ -12,17 +12,18 @@ the threshold, so that a pair at it is beyond that distance once in 100,000.
 Found neighbours form clusters; inside a cluster links are confirmed on the
 full shingle sets, and only links that connect something new are written.  No
 step lists all pairs of a group: equal sets are merged first, keys with the same
-members count once, and large groups are split into tiles of bounded size.
+members count once, and large groups are dealt over tiles that meet only where
+their members are not connected yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visalens.llm.groups import components, whole_groups
@@ -115,7 +116,7 @@ def forest(linked: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
 def _close_signatures(most: int):
     def close(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple[int, int]] = []
-        for group in whole_groups(frames, ["key", "tile"]):
+        for group in whole_groups(frames, ["group", "tile"]):
             signature = np.stack(group["signature"])
             differ = np.zeros((len(group), len(group)), np.int16)
             for column in signature.T:
@@ -150,7 +151,7 @@ def shared_items(sets: list[np.ndarray]) -> np.ndarray:
 
 def _confirm(width: int, percent: int):
     def confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in whole_groups(frames, ["cluster", "tile"]):
+        for group in whole_groups(frames, ["group", "tile"]):
             sets = [s for _, raws in slices(group["text"], lower=True) for s in shingle_sets(raws, width)]
             sizes, common = np.array([len(s) for s in sets]), shared_items(sets)
             linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
@@ -159,16 +160,49 @@ def _confirm(width: int, percent: int):
     return confirm
 
 
-def tiled(members: DataFrame, group: str) -> DataFrame:
-    """``members`` (group, node, n: the group's size) dealt over tiles so that every two of a group meet in one.
+def tiles(n: str) -> Column:
+    return F.ceil(F.col(n) / TILE).cast("int")
 
-    A group of up to TILE members is one tile.  A larger one is cut into blocks
-    by a hash, with a tile for every two blocks.
+
+def own_tile(count: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), count).cast("int")
+
+
+def links(members: DataFrame, payload: DataFrame, compare: Callable) -> DataFrame:
+    """(a, b) links that connect the same nodes as those between all close members of a group.
+
+    ``members`` has group and node, ``payload`` what ``compare`` needs of a node; it
+    gets sorted partitions of (group, tile, node, payload) and compares all pairs in a
+    tile.  A group is dealt over tiles of about TILE members, each joined by the
+    group's head, its smallest node.  In a group of copies that already connects
+    everything.  Only members that are then still apart from their head meet the
+    rest of the group, each tile of them with each tile of the others.
     """
-    blocks = F.ceil(F.col("n") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    return members.withColumn("tile", F.explode(tiles)).drop("n").repartition(group, "tile").sortWithinPartitions(group, "tile")
+    members = written(members.select("group", "node"), "members")
+    groups = written(members.groupBy("group").agg(F.count("*").alias("n"), F.min("node").alias("head")), "groups")
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        whole = dealt.join(payload, "node").repartition("group", "tile").sortWithinPartitions("group", "tile")
+        return whole.select("group", "tile", *payload.columns).mapInPandas(compare, "a long, b long")
+
+    large = groups.filter(F.col("n") > TILE)
+    heads = large.select("group", F.explode(F.sequence(F.lit(0), tiles("n") - 1)).alias("tile"), F.col("head").alias("node"))
+    first = written(compared(members.join(groups, "group").select("group", own_tile(tiles("n")).alias("tile"), "node").unionByName(heads)), "links")
+    if not large.head(1):
+        return first
+
+    part = components(first)
+    head_part = part.select(F.col("node").alias("head"), F.col("component").alias("head_part"))
+    placed = members.join(large, "group").join(part, "node", "left").join(head_part, "head", "left")
+    placed = placed.select("group", "node", "n", (F.coalesce("component", "node") != F.coalesce("head_part", "head")).alias("apart"))
+    placed = written(placed, "placed")
+    apart = placed.filter("apart")
+    wanted = placed.join(apart.groupBy("group").agg(F.count("*").alias("n_apart")), "group")
+    rows, columns = tiles("n_apart"), tiles("n")
+    down = wanted.filter("apart").select("group", "node", own_tile(rows).alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"), columns.alias("columns"))
+    across = wanted.select("group", "node", F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), own_tile(columns).alias("column"), columns.alias("columns"))
+    crossed = down.unionByName(across).select("group", (F.col("row") * F.col("columns") + F.col("column")).alias("tile"), "node")
+    return first.unionByName(compared(crossed))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -197,16 +231,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     keys = texts.select("node", "signature").mapInPandas(_keys, "node long, key long")
     members = F.sum(F.xxhash64("node").cast("decimal(20,0)"))
     met = keys.groupBy("key").agg(F.count("*").alias("n"), members.alias("members")).filter("n > 1")
-    met = met.groupBy("n", "members").agg(F.min("key").alias("key")).select("key", "n")
-    candidates = tiled(keys.join(met, "key").join(texts.select("node", "signature"), "node"), "key")
-    close = candidates.select("key", "tile", "node", "signature").mapInPandas(_close_signatures(2 * chunks - 1), "a long, b long")
+    met = met.groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
+    candidates = keys.join(met, "key").select(F.col("key").alias("group"), "node")
+    close = links(candidates, texts.select("node", "signature"), _close_signatures(2 * chunks - 1))
 
     # Within a cluster of neighbours, links are confirmed on the full sets.
-    clusters = components(close).withColumnRenamed("component", "cluster")
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
-    text = docs.select(F.col("doc_id").alias("node"), "text")
-    whole = tiled(clusters.join(sizes, "cluster").join(text, "node"), "cluster").select("cluster", "tile", "node", "text")
-    linked = components(whole.mapInPandas(_confirm(width, percent), "a long, b long"))
+    clusters = components(close).withColumnRenamed("component", "group")
+    linked = components(links(clusters, docs.select(F.col("doc_id").alias("node"), "text"), _confirm(width, percent)))
 
     group = texts.join(linked, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     found = sketches.select("doc_id", *same).join(group, same, "left")
