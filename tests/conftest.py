@@ -27,10 +27,12 @@ def spark():
         app_name="visalens-tests",
         master="local[4]",
         shuffle_partitions=4,
-        conf={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"},
+        conf={
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="visalens-ckpt-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="visalens-ckpt-"))
     yield session
     session.stop()
