@@ -13,7 +13,8 @@ Found neighbours form clusters; inside a cluster links are confirmed on the
 full shingle sets, and only links that connect something new are written.  No
 step lists all pairs of a group: equal sets are merged first, keys with the same
 members count once, and large groups are dealt over tiles that meet only where
-their members are not connected yet.
+their members are not connected yet.  Keys take turns, few at first: a key whose
+members are all connected by then is not looked at again.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from visalens.llm.token_hash import U, mix, shingle_sets, slices
 
 CHUNK = 4
 TILE = 512
+#: The first key has the first turn, the other keys of its chunk the second, and those of all other chunks the third.
+TURNS = (1, CHUNK)
 COORDINATE_BITS = 21
 
 
@@ -95,21 +98,31 @@ def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         if len(frame):
             keys = chunk_keys(np.stack(frame["signature"]).astype(U)).view(np.int64)
-            yield pd.DataFrame({"node": np.repeat(frame["node"].to_numpy(), keys.shape[1]), "key": keys.ravel()})
+            turn = np.searchsorted(TURNS, np.arange(keys.shape[1]), side="right")
+            yield pd.DataFrame(
+                {"node": np.repeat(frame["node"].to_numpy(), keys.shape[1]), "key": keys.ravel(), "turn": np.tile(turn, len(keys)).astype(np.int32)}
+            )
 
 
-def forest(linked: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the same nodes as the boolean matrix ``linked``: one for each node but the first of a part."""
+def forest(linked: np.ndarray, ids: np.ndarray, parts: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what the boolean matrix ``linked`` does, where nodes of one part are connected already.
+
+    There is one link for each part but the first of those that come together.
+    """
+    linked = linked | (parts[:, None] == parts)
     todo, out = np.ones(len(ids), bool), []
     for root in range(len(ids)):
         if not todo[root]:
             continue
-        todo[root], border = False, [root]
+        todo[root], border, joined = False, [root], {parts[root]}
         while border:
             new = linked[border].any(axis=0) & todo
             todo &= ~new
             border = np.flatnonzero(new).tolist()
-            out += [(int(ids[i]), int(ids[root])) for i in border]
+            for i in border:
+                if parts[i] not in joined:
+                    joined.add(parts[i])
+                    out.append((int(ids[i]), int(ids[root])))
     return out
 
 
@@ -121,7 +134,7 @@ def _close_signatures(most: int):
             differ = np.zeros((len(group), len(group)), np.int16)
             for column in signature.T:
                 differ += column[:, None] != column
-            found += forest(differ <= most, group["node"].to_numpy())
+            found += forest(differ <= most, group["node"].to_numpy(), group["part"].to_numpy())
             if len(found) > 50_000:
                 yield pd.DataFrame(found, columns=["a", "b"])
                 found = []
@@ -155,7 +168,8 @@ def _confirm(width: int, percent: int):
             sets = [s for _, raws in slices(group["text"], lower=True) for s in shingle_sets(raws, width)]
             sizes, common = np.array([len(s) for s in sets]), shared_items(sets)
             linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-            yield pd.DataFrame(forest(linked, group["node"].to_numpy()), columns=["a", "b"], dtype="int64")
+            found = forest(linked, group["node"].to_numpy(), group["part"].to_numpy())
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return confirm
 
@@ -168,41 +182,52 @@ def own_tile(count: Column) -> Column:
     return F.pmod(F.xxhash64("node"), count).cast("int")
 
 
-def links(members: DataFrame, payload: DataFrame, compare: Callable) -> DataFrame:
-    """(a, b) links that connect the same nodes as those between all close members of a group.
+def connected(members: DataFrame, payload: DataFrame, compare: Callable, known: DataFrame | None = None) -> DataFrame:
+    """(node, component) after linking all close members of each group; component is the smallest node reached.
 
-    ``members`` has group and node, ``payload`` what ``compare`` needs of a node; it
-    gets sorted partitions of (group, tile, node, payload) and compares all pairs in a
-    tile.  A group is dealt over tiles of about TILE members, each joined by the
-    group's head, its smallest node.  In a group of copies that already connects
-    everything.  Only members that are then still apart from their head meet the
-    rest of the group, each tile of them with each tile of the others.
+    ``members`` has group and node, ``payload`` what ``compare`` needs of a node, and
+    ``known`` the components found so far.  Groups inside one component are done.
+    ``compare`` gets sorted partitions of (group, tile, node, part, payload), compares
+    all pairs in a tile and gives the links (a, b) between different parts.  A group is
+    dealt over tiles of about TILE members, each joined by the group's head, its
+    smallest node.  In a group of copies that already connects everything.  Only
+    members that are then still apart from their head meet the rest of the group,
+    each tile of them with each tile of the others.
     """
-    members = written(members.select("group", "node"), "members")
-    groups = written(members.groupBy("group").agg(F.count("*").alias("n"), F.min("node").alias("head")), "groups")
+    if known is None:
+        known = members.sparkSession.createDataFrame([], "node long, component long")
+    part = F.coalesce("component", "node").alias("part")
+    members = written(members.join(known, "node", "left").select("group", "node", part), "members")
+    groups = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("node", "part")).alias("head"), F.max("part").alias("last"), F.min("part").alias("first"))
+    groups = written(groups.filter("first < last").select("group", "n", "head"), "groups")
+    if groups.isEmpty():
+        return known
 
     def compared(dealt: DataFrame) -> DataFrame:
         whole = dealt.join(payload, "node").repartition("group", "tile").sortWithinPartitions("group", "tile")
-        return whole.select("group", "tile", *payload.columns).mapInPandas(compare, "a long, b long")
+        return whole.select("group", "tile", "part", *payload.columns).mapInPandas(compare, "a long, b long")
+
+    def as_links(parts: DataFrame) -> DataFrame:
+        return parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
     large = groups.filter(F.col("n") > TILE)
-    heads = large.select("group", F.explode(F.sequence(F.lit(0), tiles("n") - 1)).alias("tile"), F.col("head").alias("node"))
-    first = written(compared(members.join(groups, "group").select("group", own_tile(tiles("n")).alias("tile"), "node").unionByName(heads)), "links")
+    heads = large.select("group", F.explode(F.sequence(F.lit(0), tiles("n") - 1)).alias("tile"), "head.*")
+    own = members.join(groups, "group").select("group", own_tile(tiles("n")).alias("tile"), "node", "part")
+    found = components(compared(own.unionByName(heads)).unionByName(as_links(known)))
     if not large.head(1):
-        return first
-
-    part = components(first)
-    head_part = part.select(F.col("node").alias("head"), F.col("component").alias("head_part"))
-    placed = members.join(large, "group").join(part, "node", "left").join(head_part, "head", "left")
-    placed = placed.select("group", "node", "n", (F.coalesce("component", "node") != F.coalesce("head_part", "head")).alias("apart"))
-    placed = written(placed, "placed")
-    apart = placed.filter("apart")
-    wanted = placed.join(apart.groupBy("group").agg(F.count("*").alias("n_apart")), "group")
+        return found
+
+    head_part = found.select(F.col("node").alias("head"), F.col("component").alias("head_part"))
+    placed = members.drop("part").join(large.select("group", "n", F.col("head.node").alias("head")), "group")
+    placed = placed.join(found, "node", "left").join(head_part, "head", "left").select("group", "node", "n", part, F.coalesce("head_part", "head").alias("head_part"))
+    placed = written(placed.withColumn("apart", F.col("part") != F.col("head_part")), "placed")
+    wanted = placed.join(placed.filter("apart").groupBy("group").agg(F.count("*").alias("n_apart")), "group")
     rows, columns = tiles("n_apart"), tiles("n")
-    down = wanted.filter("apart").select("group", "node", own_tile(rows).alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"), columns.alias("columns"))
-    across = wanted.select("group", "node", F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), own_tile(columns).alias("column"), columns.alias("columns"))
-    crossed = down.unionByName(across).select("group", (F.col("row") * F.col("columns") + F.col("column")).alias("tile"), "node")
-    return first.unionByName(compared(crossed))
+    place = ["group", "node", "part", columns.alias("columns")]
+    down = wanted.filter("apart").select(*place, own_tile(rows).alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"))
+    across = wanted.select(*place, F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), own_tile(columns).alias("column"))
+    crossed = down.unionByName(across).select("group", (F.col("row") * F.col("columns") + F.col("column")).alias("tile"), "node", "part")
+    return components(compared(crossed).unionByName(as_links(found)))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -228,16 +253,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     texts = written(full.groupBy(*same).agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("node")), "texts")
 
     # Keys that two texts share; keys with the same members count once.
-    keys = texts.select("node", "signature").mapInPandas(_keys, "node long, key long")
+    keys = texts.select("node", "signature").mapInPandas(_keys, "node long, key long, turn int")
     members = F.sum(F.xxhash64("node").cast("decimal(20,0)"))
-    met = keys.groupBy("key").agg(F.count("*").alias("n"), members.alias("members")).filter("n > 1")
-    met = met.groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
-    candidates = keys.join(met, "key").select(F.col("key").alias("group"), "node")
-    close = links(candidates, texts.select("node", "signature"), _close_signatures(2 * chunks - 1))
+    met = keys.groupBy("key").agg(F.count("*").alias("n"), members.alias("members"), F.min("turn").alias("turn")).filter("n > 1")
+    met = met.groupBy("n", "members").agg(F.min(F.struct("turn", "key")).alias("first")).select("first.*")
+    candidates = written(keys.drop("turn").join(met, "key").select(F.col("key").alias("group"), "node", "turn"), "candidates")
+    clusters = None
+    for turn in range(len(TURNS) + 1):
+        clusters = connected(candidates.filter(F.col("turn") == turn), texts.select("node", "signature"), _close_signatures(2 * chunks - 1), clusters)
 
     # Within a cluster of neighbours, links are confirmed on the full sets.
-    clusters = components(close).withColumnRenamed("component", "group")
-    linked = components(links(clusters, docs.select(F.col("doc_id").alias("node"), "text"), _confirm(width, percent)))
+    clusters = clusters.withColumnRenamed("component", "group")
+    linked = connected(clusters, docs.select(F.col("doc_id").alias("node"), "text"), _confirm(width, percent))
 
     group = texts.join(linked, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     found = sketches.select("doc_id", *same).join(group, same, "left")
