@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visalens.operators import profiling, salaries
-from visalens.operators.quantiles import exact_quantiles
+from visalens.operators.quantiles import exact_quantiles, interval
 from visalens.streaming.pages_stream import start_page_stream
 
 
@@ -31,6 +31,17 @@ def test_quartiles_of_many_values(spark, how):
         assert r.n == 75_000
 
 
+@pytest.mark.parametrize("extreme", [None, 1e12, -1e12])
+def test_one_extreme_value_leaves_others_apart(spark, extreme):
+    """Salaries spread over a hundred thousand dollars: no interval holds more than a fiftieth of them."""
+    value = F.when((F.col("id") == 7) & F.lit(extreme is not None), extreme).otherwise(30_000 + F.rand(5) * 100_000)
+    df = spark.range(20_000).select(value.alias("x"))
+    lo, hi = df.agg(F.min("x"), F.max("x")).first()
+    placed = df.select("x", interval(F.col("x"), F.lit(lo), F.lit(hi)).alias("place")).toPandas().sort_values("x")
+    assert placed["place"].is_monotonic_increasing
+    assert placed["place"].value_counts().max() < 400
+
+
 @pytest.mark.parametrize("slope", [0.1, 1 / 3, 2e-7, -0.7])
 def test_points_on_a_line_have_no_fit(spark, slope):
     rows = [(2015, 50_000.0 + 1000 * k, 0.2 + slope * (50_000 + 1000 * k)) for k in range(5)]
