@@ -74,8 +74,10 @@ class ByteNetwork:
         for i, text in enumerate(texts):
             raw = np.frombuffer(text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b"", np.uint8)
             if len(raw) > SLICE:  # pooled slice by slice, each beginning half a chunk before the last one's end
-                parts = [raw[a : a + SLICE] for a in range(0, len(raw), SLICE - HALF)]
-                out[i] = np.max([self.pooled([p])[0][0] for p in parts], axis=0)
+                parts = [self.pooled([raw[a : a + SLICE]])[1] for a in range(0, len(raw), SLICE - HALF)]
+                # The last chunks of a slice are padded; only those of the last slice are chunks of the text.
+                strongest = [p[: SLICE // HALF - 1].max(axis=0) for p in parts[:-1]] + [parts[-1].max(axis=0)]
+                out[i] = np.max(strongest, axis=0)
                 continue
             group.append(raw)
             rows.append(i)
