@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visalens.llm.token_hash import U, mix
@@ -136,17 +136,26 @@ def parts(word: str) -> list[str]:
     return [letters[a : a + PART] for a in range(0, len(letters), PART)] if len(letters) > 1 else []
 
 
+def _counted_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        seen = Counter((lang, part) for lang, text in zip(frame["lang"], frame["text"]) for word in words_of(text) for part in parts(word))
+        yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["lang", "part", "n"])
+
+
 def fit_on_sample(docs: DataFrame, learn_from: Column, pieces: Sequence[str], most: int = 500) -> PieceModel:
-    """A model of the languages in ``lang``, from at most ``most`` texts of each, chosen by a hash of doc_id."""
-    known = docs.select("doc_id", "text", "lang").filter(learn_from & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    """A model of the languages in ``lang``, from at most ``most`` texts of each, chosen by a hash of doc_id.
+
+    Only counts of their words reach the driver, no texts.
+    """
+    known = docs.filter(learn_from & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang")
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.withColumn("place", F.row_number().over(by_hash)).filter(F.col("place") <= most).drop("place")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    found = texts.mapInPandas(_counted_parts, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n"))
     counts: dict[str, np.ndarray] = {}
-    for k, lang in enumerate(languages):
-        chosen = known.filter(F.col("lang") == lang).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        seen = Counter(w for row in chosen.select("text").collect() for w in words_of(row[0]))
-        for word, n in seen.items():
-            for part in parts(word):
-                counts.setdefault(part, np.zeros(len(languages)))[k] += n
+    for lang, part, n in sorted(found.collect()):
+        counts.setdefault(part, np.zeros(len(languages)))[languages.index(lang)] += n
     model = PieceModel(pieces, languages)
     if counts:
         model.fit(counts)
