@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visalens.operators import cleaning, models, petitions, profiles, salaries, studies
+from visalens.operators import cleaning, models, petitions, profiles, salaries, skill_reports, studies
 from visalens.sources import files, tables
 from visalens.sources.postings import decode_postings
 from visalens.sources.salary_pages import ingest_salary_pages
@@ -109,6 +109,18 @@ def salary_skill_study(spark: SparkSession, data_dir: str, out_dir: str) -> None
     files.write_report(studies.salary_stats_by_tag(filings, prof), _path(out_dir, "salary_stats_by_tag"))
 
 
+def skill_returns(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Approvals and salaries of every language and skill side by side, from the raw tables to one CSV report."""
+    clean = cleaning.clean_petitions(tables.petitions_raw(spark, data_dir))
+    filings = cleaning.clean_salary_filings(tables.salary_filings(spark, data_dir))
+    prof = _write_and_read(profiles.job_profiles(tables.postings_raw(spark, data_dir)), _path(out_dir, "profiles"))
+    by_language = studies.approvals_by_tag(petitions.employer_totals(clean, aliases=False), prof, studies.language_tags(), "language")
+    by_skill = studies.approvals_by_tag(petitions.employer_totals(clean, aliases=True), prof, studies.skill_tags(), "skill", aliases=True)
+    report = skill_reports.skill_return_report(by_language, by_skill, studies.salary_stats_by_tag(filings, prof))
+    files.write_report(report, _path(out_dir, "skill_returns"))
+    return spark.read.schema(report.schema).option("header", True).csv(_path(out_dir, "skill_returns"))
+
+
 def page_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Extract filings from every stored search page into one filings table."""
     files.write_table(ingest_salary_pages(tables.salary_pages(spark, data_dir)), _path(out_dir, "filings_from_pages"))
@@ -133,6 +145,7 @@ JOBS = {
     "petition_reports": petition_reports,
     "salary_rate_study": salary_rate_study,
     "salary_skill_study": salary_skill_study,
+    "skill_returns": skill_returns,
     "page_ingest": page_ingest,
     "page_classifier": page_classifier,
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visalens.functions.roles import filing_role, harmonized_role
 from visalens.operators import profiles
 from visalens.operators import skill_bundles as bundles
+from visalens.operators import skill_reports
 from visalens.plans import common
 from visalens.sources import tables
 
@@ -82,3 +83,13 @@ def harmonized_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages and skills that adverts ask for together, with how often and how far above chance."""
     return bundles.skill_bundles(common.decoded_postings(spark, data_dir))
+
+
+def profile_skill_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the skills each company asks for in each role, one skill group at a time."""
+    return skill_reports.profile_skill_lists(common.job_profiles(spark, data_dir))
+
+
+def skill_demand_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills that employers ask for more or less often now than when their profiles were saved."""
+    return skill_reports.skill_demand_shift(tables.saved_profiles(spark, data_dir), common.job_profiles(spark, data_dir))

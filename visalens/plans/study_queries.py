@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from visalens.operators import petitions, studies
-from visalens.plans import common
+from visalens.operators import petitions, skill_reports, studies
+from visalens.plans import common, jobs
+from visalens.session import checkpoint_root
 
 
 def petition_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +85,13 @@ def salary_stats_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_salary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.language_salary_features(salary_skill_join(spark, data_dir))
+
+
+def skill_pay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less jobs with a language or skill pay than jobs without it in the same role, state and year."""
+    return skill_reports.skill_pay_comparison(common.clean_filings(spark, data_dir), common.job_profiles(spark, data_dir))
+
+
+def skill_return_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly approvals and expected salary of every language and skill; the CSV report is kept below ``spark.checkpoint.dir``."""
+    return jobs.skill_returns(spark, data_dir, f"{checkpoint_root(spark)}/skill_returns/{uuid.uuid4().hex}")

@@ -54,6 +54,9 @@ EXAMPLES = _schema(
 
 STATE_CODES = _schema(("code", S), ("name", S), ("kind", S))
 
+# Job profiles saved earlier, with skills in the older 23-bit layout.
+SAVED_PROFILES = _schema(("profile_id", L), ("company", S), ("role", S), ("skill_mask", L), ("degree_mask", L))
+
 SCHEMAS = {
     "petitions_raw": PETITIONS_RAW,
     "salary_filings": SALARY_FILINGS,
@@ -61,6 +64,7 @@ SCHEMAS = {
     "postings_raw": POSTINGS_RAW,
     "examples": EXAMPLES,
     "state_codes": STATE_CODES,
+    "saved_profiles": SAVED_PROFILES,
 }
 
 
@@ -106,6 +110,10 @@ def state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_codes")
 
 
+def saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "saved_profiles")
+
+
 def register_views(spark: SparkSession, data_dir: str, names=None) -> list[str]:
     """Register input tables as temporary views for ad hoc SQL; returns the view names."""
     chosen = list(names or SCHEMAS)
