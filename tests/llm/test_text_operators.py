@@ -121,6 +121,35 @@ def test_repeated_strings_equal_brute_force(docs, texts):
         kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
         row = got[3 * i + 1]
         assert (row.n_bytes, row.n_removed, row.kept_sha256) == (len(raw), int(gone.sum()), hashlib.sha256(kept).hexdigest())
+        assert row.n_spans == "".join("x" if g else " " for g in gone).count(" x") + bool(gone[:1].any())
+
+
+def test_first_copy_of_a_string_stays(docs, texts):
+    cut = suffix_dedup.remove_later_copies(docs, 200)
+    assert cut.columns == docs.columns
+    got, seen = {r.doc_id: r.text for r in cut.collect()}, set()
+    for i, text in enumerate(texts):
+        raw = (text or "").encode()
+        gone = np.zeros(len(raw), bool)
+        for k in range(len(raw) - 199):
+            if raw[k : k + 200] in seen:
+                gone[k : k + 200] = True
+            seen.add(raw[k : k + 200])
+        at = np.cumsum([0] + [len(c.encode()) for c in text or ""])
+        kept = "".join(c for c, a, b in zip(text or "", at, at[1:]) if not gone[a:b].all())
+        assert got[3 * i + 1] == (kept if text is not None else None)
+
+
+def test_previous_factors_equal_brute_force():
+    draw = np.random.default_rng(3)
+    for letters, length in ((1, 8), (2, 9), (2, 16), (3, 20)):
+        data = draw.integers(0, letters, 150).astype(np.uint8)
+        starts = np.flatnonzero(draw.random(150 - length + 1) < 0.8)
+        lengths, sources = suffix_dedup.previous_factors(data, starts, length)
+        common = lambda a, b: next((k for k in range(length) if data[a + k] != data[b + k]), length)
+        for i, a in enumerate(starts):
+            assert lengths[i] == max((common(a, b) for b in starts[:i]), default=0)
+            assert sources[i] < i and (not lengths[i] or common(a, starts[sources[i]]) == lengths[i])
 
 
 def test_benchmark_passages(spark):
@@ -293,26 +322,27 @@ def test_frequent_passage_in_many_surroundings_is_not_gathered(spark):
     line = " ".join(prose(50, 10))
     rows = [(k, " ".join([*prose(100 + k % 290, 12), line, *prose(1000 + k, 12)])) for k in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for windows, resolve, across in (
-        (Windows(13, 5, True), substring_dedup._first_documents(13), True),
-        (Windows(80, 32, False), suffix_dedup._repeats(80), False),
+    for windows, resolve, keep in (
+        (Windows(13, 5, True), substring_dedup._first_documents(13), "document"),
+        (Windows(80, 32, False), suffix_dedup._repeats(80), "none"),
+        (Windows(80, 32, False), suffix_dedup._repeats(80, keep_first=True), "first"),
     ):
 
         def small(frame, resolve=resolve):
             assert frame["anchor"].value_counts().max() <= 50
             return resolve(frame)
 
-        got = {r.doc_id: covered(r.spans, 2000) for r in shared_spans(docs, windows, small, across, most=50).collect()}
+        got = {r.doc_id: covered(r.spans, 2000) for r in shared_spans(docs, windows, small, keep, most=50).collect()}
         texts = [text.encode().split() if windows.words else text.encode() for _, text in rows]
         places: dict[object, list[int]] = {}
         for k, text in enumerate(texts):
             for i in range(len(text) - windows.width + 1):
-                places.setdefault(tuple(text[i : i + windows.width]), []).append(k)
+                places.setdefault(tuple(text[i : i + windows.width]), []).append((k, i))
         want = {}
         for k, text in enumerate(texts):
             for i in range(len(text) - windows.width + 1):
                 at = places[tuple(text[i : i + windows.width])]
-                if at[0] < k if across else len(at) > 1:
+                if {"document": at[0][0] < k, "none": len(at) > 1, "first": at[0] < (k, i)}[keep]:
                     want.setdefault(k, np.zeros(2000, bool))[i : i + windows.width] = True
         assert want and got.keys() == want.keys() and all((got[k] == want[k]).all() for k in want)
 

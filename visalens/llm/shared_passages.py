@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from visalens.llm.storage import written
 from visalens.llm.token_hash import BASE, BYTE, U, mix, run_hashes, slices, word_hashes
 
-RUNS = "array<struct<first:int,last:int,origin:bigint>>"
+RUNS = "array<struct<first:int,last:int,origin:bigint,after:int>>"
 
 
 @dataclass(frozen=True)
@@ -159,53 +159,65 @@ def _single_windows(windows: Windows):
                 row = np.repeat(np.arange(len(frame)), count)
                 at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 hashes = [run_hashes(t, windows.width)[bounds[row] + at].view(np.int64) for t in (tokens, mix(tokens ^ BASE))]
-                rows = frame[["anchor", "key", "first_doc", "copies"]].iloc[row]
+                rows = frame[["anchor", "key", "first_doc", "first_at", "copies"]].iloc[row]
                 yield rows.assign(at=at.astype(np.int32), window=hashes[0], check=hashes[1])
 
     return single
 
 
 def _joined_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Neighbouring windows with one origin as one run."""
+    """Neighbouring windows whose first occurrences are neighbours too, as one run."""
     for frame in frames:
         runs = []
         for found in frame["found"]:
             out: list[dict] = []
             for w in found:
-                if out and out[-1]["last"] == w["at"] - 1 and out[-1]["origin"] == w["origin"]:
+                after = None if w["place"] is None else w["place"] - w["at"]
+                if out and out[-1]["last"] == w["at"] - 1 and (out[-1]["origin"], out[-1]["after"]) == (w["origin"], after):
                     out[-1]["last"] = w["at"]
                 else:
-                    out.append({"first": w["at"], "last": w["at"], "origin": w["origin"]})
+                    out.append({"first": w["at"], "last": w["at"], "origin": w["origin"], "after": after})
             runs.append(out)
         yield frame[["anchor", "key"]].assign(runs=pd.Series(runs, frame.index, object))
 
 
-def _frequent_runs(segments: DataFrame, windows: Windows, across: bool) -> DataFrame:
+def _frequent_runs(segments: DataFrame, windows: Windows, keep: str) -> DataFrame:
     """(anchor, key, runs) as from an index, for segments of anchors that have too many for one."""
-    single = segments.mapInPandas(_single_windows(windows), "anchor long, key long, first_doc long, copies long, at int, window long, check long")
-    origin = F.min("first_doc") if across else F.lit(None).cast("long")
-    repeated = single.groupBy("window", "check").agg(origin.alias("origin"), F.sum("copies").alias("all")).filter("all > 1").drop("all")
+    columns = "anchor long, key long, first_doc long, first_at int, copies long, at int, window long, check long"
+    single = segments.mapInPandas(_single_windows(windows), columns)
+    source = {
+        "none": F.struct(F.lit(None).cast("long").alias("origin"), F.lit(None).cast("int").alias("place")),
+        "document": F.struct(F.min("first_doc").alias("origin"), F.lit(None).cast("int").alias("place")),
+        "first": F.min(F.struct(F.col("first_doc").alias("origin"), (F.col("first_at") + F.col("at")).alias("place"))),
+    }[keep]
+    repeated = single.groupBy("window", "check").agg(source.alias("source"), F.sum("copies").alias("all")).filter("all > 1").drop("all")
     found = single.select("anchor", "key", "at", "window", "check").join(repeated, ["window", "check"])
-    found = found.groupBy("anchor", "key").agg(F.sort_array(F.collect_list(F.struct("at", "origin"))).alias("found"))
+    found = found.groupBy("anchor", "key").agg(F.sort_array(F.collect_list(F.struct("at", "source.origin", "source.place"))).alias("found"))
     return found.mapInPandas(_joined_windows, f"anchor long, key long, runs {RUNS}")
 
 
 def shared_spans(
     docs: DataFrame,
     windows: Windows,
-    resolve: Callable[[pd.DataFrame], list[list[tuple[int, int, int | None]]]],
-    across: bool,
+    resolve: Callable[[pd.DataFrame], list[list[tuple[int, int, int | None, int | None]]]],
+    keep: str,
     batch_bytes: int = 1 << 20,
     most: int = 1024,
 ) -> DataFrame:
     """(doc_id, spans) of the documents with windows to remove; spans holds first token and end of each run of windows.
 
-    ``resolve`` gets distinct segments (anchor, segment, first_doc, copies) and
-    gives, for each, runs of windows (first, last, origin).  A run counts in the
-    documents after ``origin``, or in all if that is null.  With ``across`` only
-    passages found in two documents matter, otherwise also repeats inside one.
+    ``keep`` says which occurrences of a shared window stay: "none", all in the
+    first "document" that has it (repeats inside one document do not matter
+    then), or only the "first" one.
+
+    ``resolve`` gets distinct segments (anchor, segment, copies, and first_doc and
+    first_at, the document and token where it first begins) and gives, for each,
+    runs of windows (first, last, origin, after).  A run counts in the documents
+    after ``origin``, and in that document where the segment begins after token
+    ``after``, if that is not null; with a null ``origin`` it counts everywhere.
     Anchors with more than ``most`` distinct segments are resolved window by window.
     """
+    across = keep == "document"
     texts = docs.select("doc_id", "text")
     by_anchor = Window.partitionBy("anchor").orderBy("doc_id")
     near = F.lag("doc_id").over(by_anchor).isNotNull() | F.lead("doc_id").over(by_anchor).isNotNull()
@@ -216,15 +228,17 @@ def shared_spans(
     found = texts.join(asked, "doc_id").mapInPandas(_cut(windows), "doc_id long, anchor long, first int, segment binary")
     found = written(found.withColumn("key", F.xxhash64("segment")), "segments")
     distinct = found.groupBy("anchor", "key").agg(
-        F.first("segment").alias("segment"), F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")
+        F.first("segment").alias("segment"), F.min(F.struct("doc_id", "first")).alias("source"), F.count("*").alias("copies")
     )
+    distinct = distinct.select("anchor", "key", "segment", "copies", F.col("source.doc_id").alias("first_doc"), F.col("source.first").alias("first_at"))
 
-    # Counted by anchor first, so that only the few frequent ones have their segments told apart.
-    frequent = found.join(F.broadcast(found.groupBy("anchor").count().filter(F.col("count") > most).select("anchor")), "anchor")
-    frequent = frequent.select("anchor", "key").distinct().groupBy("anchor").count().filter(F.col("count") > most).select("anchor")
-    frequent = written(frequent, "anchors")
+    # Counted by anchor first, so that only the few frequent ones have their segments told apart.  Both lists
+    # are written, so that Spark knows their size and sends them to every task only if they are small.
+    common = written(found.groupBy("anchor").count().filter(F.col("count") > most).select("anchor"), "anchors")
+    frequent = found.join(common, "anchor").select("anchor", "key").distinct()
+    frequent = written(frequent.groupBy("anchor").count().filter(F.col("count") > most).select("anchor"), "anchors")
     some_frequent = not frequent.isEmpty()
-    gathered = distinct.join(F.broadcast(frequent), "anchor", "left_anti") if some_frequent else distinct
+    gathered = distinct.join(frequent, "anchor", "left_anti") if some_frequent else distinct
 
     def verdict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _whole_anchors(frames, batch_bytes):
@@ -234,8 +248,9 @@ def shared_spans(
 
     runs = gathered.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(verdict, f"anchor long, key long, runs {RUNS}")
     if some_frequent:
-        runs = runs.unionByName(_frequent_runs(distinct.join(F.broadcast(frequent), "anchor", "left_semi"), windows, across))
-    removed = F.filter("runs", lambda r: r.origin.isNull() | (r.origin < F.col("doc_id")))
+        runs = runs.unionByName(_frequent_runs(distinct.join(frequent, "anchor", "left_semi"), windows, keep))
+    later = lambda r: (r.origin == F.col("doc_id")) & (r.after < F.col("first"))
+    removed = F.filter("runs", lambda r: r.origin.isNull() | (r.origin < F.col("doc_id")) | later(r))
     span = F.transform(removed, lambda r: F.struct((F.col("first") + r.first).alias("first"), (F.col("first") + r.last + windows.width).alias("end")))
     spans = found.select("doc_id", "anchor", "key", "first").join(runs, ["anchor", "key"]).select("doc_id", span.alias("spans"))
     spans = spans.filter(F.size("spans") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))

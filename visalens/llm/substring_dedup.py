@@ -38,7 +38,7 @@ def runs_of(values: list) -> list[tuple[int, int, object]]:
 
 
 def _first_documents(width: int):
-    def resolve(frame: pd.DataFrame) -> list[list[tuple[int, int, int | None]]]:
+    def resolve(frame: pd.DataFrame) -> list[list[tuple[int, int, int | None, None]]]:
         """Per distinct segment the smallest document that has each of its windows."""
         known, out = frame["anchor"].value_counts(), [[]] * len(frame)
         alone = frame["anchor"].map(known).to_numpy() == 1
@@ -46,7 +46,7 @@ def _first_documents(width: int):
         words = [segment.split() for segment in frame["segment"]]
         # Equal windows share their anchor: a segment alone under its anchor meets its own copies only.
         for i in np.flatnonzero(alone & (copies > 1)):
-            out[i] = [(0, len(words[i]) - width, int(first[i]))]
+            out[i] = [(0, len(words[i]) - width, int(first[i]), None)]
         several = np.flatnonzero(~alone)
         several = several[np.argsort(first[several], kind="stable")]
         shard = SuffixAutomaton(width)
@@ -59,7 +59,7 @@ def _first_documents(width: int):
                 oldest.setdefault(state, int(first[i]))
         for i in several:
             runs = runs_of([oldest[state] for state in states[i]])
-            out[i] = [r for r in runs if copies[i] > 1 or r[2] < first[i]]
+            out[i] = [(*r, None) for r in runs if copies[i] > 1 or r[2] < first[i]]
         return out
 
     return resolve
@@ -71,7 +71,7 @@ def repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     Words are what stands between ASCII white space.  Documents without such a
     run, null and empty texts have no row.
     """
-    return shared_spans(docs, Windows(width, max(1, width // 3 + 1), True), _first_documents(width), across=True)
+    return shared_spans(docs, Windows(width, max(1, width // 3 + 1), True), _first_documents(width), "document")
 
 
 def _kept_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

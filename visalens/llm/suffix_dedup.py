@@ -1,10 +1,10 @@
 """Repeated byte strings removed by longest-previous-factor arrays.
 
 Positions of the candidate passages are put in suffix order, compared up to the
-wanted length, with equal ones in text order.  Then the previous smaller
-position of a suffix stands right before it: if both begin with the same
-``length`` bytes, the factor occurs earlier, and the earlier position has a
-later copy.
+wanted length, with equal ones in text order.  The longest factor that also
+begins earlier begins at the previous or the next smaller position in that
+order.  Where it reaches the wanted length, the position is a later copy, and
+the earlier one has one.  Either both go, or only the later copy.
 """
 
 from __future__ import annotations
@@ -22,75 +22,155 @@ from visalens.llm.token_hash import BYTE, U, run_hashes
 GRAM = 32
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every position in the order of the ``length`` bytes (at least 8) from it on; equal strings share a rank.
+def prefix_ranks(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
+    """For 1, 2, 4, ... and ``length`` bytes (at least 8) the rank of every position in the order of the bytes from it on.
 
-    Ranks of twice as many bytes come from the ranks of two halves.
+    Equal strings share a rank.  Ranks of twice as many bytes come from the ranks of two halves.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(U)
     packed = padded[: len(data)]
     for k in range(1, 8):
         packed = (packed << U(8)) | padded[k : len(data) + k]
+    ranks = {1: packed >> U(56), 2: packed >> U(48), 4: packed >> U(32)}
     reach, rank = 8, np.unique(packed, return_inverse=True)[1]
     while reach < length:
+        ranks[reach] = rank
         step = min(reach, length - reach)
         after = np.zeros(len(rank), np.int64)
         after[:-step] = rank[step:] + 1
         rank = np.unique((rank << 32) | after, return_inverse=True)[1]
         reach += step
-    return rank
-
-
-def repeated_positions(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``starts`` (ascending positions) begin ``length`` bytes that begin at another of them too."""
-    ranks = suffix_ranks(data, length)[starts]
-    order = np.argsort(ranks, kind="stable")
-    previous_factor = ranks[order][1:] == ranks[order][:-1]
-    out = np.zeros(len(starts), bool)
-    out[order[1:][previous_factor]] = True
-    out[order[:-1][previous_factor]] = True
-    return out
-
-
-def _repeats(length: int):
-    def resolve(frame: pd.DataFrame) -> list[list[tuple[int, int, None]]]:
-        """Per distinct segment the windows that occur anywhere else."""
-        segments, anchors = frame["segment"].tolist(), frame["anchor"].to_numpy()
-        sizes = np.array([len(s) for s in segments])
-        ends = np.cumsum(sizes)
-        data = np.frombuffer(b"".join(segments), np.uint8)
-        out = [[(0, int(n) - length, None)] if c > 1 else [] for n, c in zip(sizes, frame["copies"])]
+    return ranks | {length: rank}
+
+
+def common_prefix(ranks: dict[int, np.ndarray], one: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
+    """How many bytes from each position ``one`` on equal those from ``other`` on, at most ``length``."""
+    found = np.zeros(len(one), np.int64)
+    last = len(ranks[1]) - 1
+    for reach in sorted((r for r in ranks if r & (r - 1) == 0), reverse=True):
+        rank = ranks[reach]
+        found += reach * (rank[np.minimum(one + found, last)] == rank[np.minimum(other + found, last)])
+    return np.minimum(found, length)
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each of the distinct ``values`` the place of the nearest smaller one before it, or -1.
+
+    Blocks of halving size are skipped as long as all their values are greater.
+    """
+    minima = [values]
+    while 1 << len(minima) <= len(values):
+        half = 1 << (len(minima) - 1)
+        wider = minima[-1].copy()
+        wider[half:] = np.minimum(wider[half:], minima[-1][:-half])
+        minima.append(wider)
+    at = np.arange(len(values)) - 1
+    for k in reversed(range(len(minima))):
+        skip = (at >= 0) & (minima[k][at] > values)
+        at[skip] = np.maximum(at[skip] - (1 << k), -1)
+    return at
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The longest-previous-factor array of ``starts`` (ascending positions with ``length`` bytes each).
+
+    For each the most bytes, up to ``length``, that begin at an earlier one too,
+    and which one that is (-1: none).  The longest such factor begins at the
+    previous or the next smaller position in suffix order.
+    """
+    ranks = prefix_ranks(data, length)
+    order = np.argsort(ranks[length][starts], kind="stable")
+    lengths, sources = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+    for near in (previous_smaller(order), len(order) - 1 - previous_smaller(order[::-1])[::-1]):
+        some = np.flatnonzero((near >= 0) & (near < len(order)))
+        here, there = order[some], order[near[some]]
+        common = common_prefix(ranks, starts[here], starts[there], length)
+        longer = common > lengths[here]
+        lengths[here[longer]], sources[here[longer]] = common[longer], there[longer]
+    return lengths, sources
+
+
+def _true_runs(mask: np.ndarray) -> list[tuple[int, int]]:
+    """(first, last) of each run of true values."""
+    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False)).tolist()
+    return [(a, b - 1) for a, b in zip(edges[::2], edges[1::2])]
+
+
+def _repeats(length: int, keep_first: bool = False):
+    def resolve(frame: pd.DataFrame) -> list[list[tuple[int, int, int | None, int | None]]]:
+        """Per distinct segment the windows that occur anywhere else, or with ``keep_first`` anywhere before."""
+        frame = frame.reset_index(drop=True)
+        anchors, copied = frame["anchor"].to_numpy(), frame["copies"].to_numpy() > 1
+        sizes = frame["segment"].str.len().to_numpy()
+        windows, ends = sizes - length + 1, np.cumsum(sizes)
         # Equal windows hold their anchor at the same place, so one needs a second anchor: in another
         # segment, or again in the same one.
+        data = np.frombuffer(b"".join(frame["segment"]), np.uint8)
         grams = np.zeros(len(data), np.int64)
         grams[: len(data) - GRAM + 1] = run_hashes(BYTE[data], GRAM).view(np.int64)
         within = np.add.reduceat(grams == np.repeat(anchors, sizes), ends - sizes)
         alone = frame["anchor"].map(frame["anchor"].value_counts()).to_numpy() == 1
-        todo = np.flatnonzero((frame["copies"].to_numpy() == 1) & (~alone | (within > 1)))
-        if not len(todo):
-            return out
-        beside = np.isin(anchors, anchors[todo])
-        places = np.flatnonzero(beside)
-        data = np.frombuffer(b"".join(segments[i] for i in places), np.uint8)
-        first = np.cumsum(sizes[places]) - sizes[places]
-        windows = sizes[places] - length + 1
-        starts = np.repeat(first - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
-        hit = repeated_positions(data, starts, length)
-        for i, part in zip(places, np.split(hit, np.cumsum(windows)[:-1])):
-            if not out[i] and part.any():
-                edges = np.flatnonzero(np.diff(part, prepend=False, append=False)).tolist()
-                out[i] = [(a, b - 1, None) for a, b in zip(edges[::2], edges[1::2])]
+        # A segment that occurs as a whole more than once needs no search, unless the first copy is to stay.
+        todo = (keep_first | ~copied) & (~alone | (within > 1))
+        repeated = {}
+        if todo.any():
+            # In the order of first occurrence, so that earlier here is earlier in the documents.
+            beside = frame[np.isin(anchors, anchors[todo])].sort_values(["first_doc", "first_at"])
+            places = beside.index.to_numpy()
+            data = np.frombuffer(b"".join(beside["segment"]), np.uint8)
+            first, count = np.cumsum(sizes[places]) - sizes[places], windows[places]
+            starts = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            lengths, sources = previous_factors(data, starts, length)
+            known = lengths == length
+            if not keep_first:
+                known[sources[known]] = True
+            repeated = dict(zip(places.tolist(), np.split(known, np.cumsum(count)[:-1])))
+        out = []
+        for i, (doc, at) in enumerate(zip(frame["first_doc"].tolist(), frame["first_at"].tolist())):
+            known = repeated.get(i, np.zeros(windows[i], bool))
+            if copied[i] and not keep_first:
+                known = np.ones(windows[i], bool)
+            runs = [(a, b, None, None) for a, b in _true_runs(known)]
+            if copied[i] and keep_first:
+                runs += [(a, b, doc, at) for a, b in _true_runs(~known)]
+            out.append(runs)
         return out
 
     return resolve
 
 
-def repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
     """(doc_id, spans): runs of UTF-8 bytes covered by ``length`` bytes that occur elsewhere, in any document or the same.
 
-    Documents without such a run, null and empty texts have no row.
+    With ``keep_first`` the first occurrence, by doc_id and place, is no such
+    run, only later copies are.  Documents without a run, null and empty texts
+    have no row.
+    """
+    keep = "first" if keep_first else "none"
+    return shared_spans(docs, Windows(length, GRAM, False), _repeats(length, keep_first), keep)
+
+
+def remove_later_copies(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with every string of ``length`` bytes or more kept only where it occurs first.
+
+    A character goes if all its bytes do.  Texts without such a copy, null and
+    empty texts stay as they are.
     """
-    return shared_spans(docs, Windows(length, GRAM, False), _repeats(length), across=False)
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = []
+            for text, spans in zip(frame["text"], frame["spans"]):
+                raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+                characters = np.flatnonzero(raw & 0xC0 != 0x80)
+                gone = np.logical_and.reduceat(covered(spans, len(raw)), characters)
+                texts.append("".join(np.array(list(text), object)[~gone]))
+            yield frame[["doc_id"]].assign(_cut=texts)
+
+    spans = repeated_strings(docs, length, keep_first=True)
+    changed = docs.select("doc_id", "text").join(spans, "doc_id").mapInPandas(cut, "doc_id long, _cut string")
+    joined = docs.join(changed, "doc_id", "left").selectExpr("*", "coalesce(_cut, text) AS _text")
+    return joined.drop("text", "_cut").withColumnRenamed("_text", "text").select(*docs.columns)
 
 
 def _kept_bytes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
