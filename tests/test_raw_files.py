@@ -36,6 +36,18 @@ def test_read_csv_infers_only_lossless_integers(spark, tmp_path):
     assert got == [(-3, None, None, " x ", 7), (2015, "01234", "1,000", ' two\nlines, "quoted" ', None), (None, "94000", "2", None, None)]
 
 
+def test_read_csv_looks_columns_up_in_one_expression(spark, tmp_path):
+    """Otherwise the code for a wide table is too long to be compiled, and every row is slow."""
+    names = [f"c{i}" for i in range(40)]
+    (tmp_path / "a.csv").write_text(",".join(names) + "\n" + ",".join(["x", "2147483648", *map(str, range(38))]) + "\n")
+    (tmp_path / "b.csv").write_text("c1,c0,c1\n5,6,7\n")
+    rows = files.read_csv(spark, str(tmp_path), infer=True)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction(") == 1 and "array_position" not in plan
+    assert [kind for _, kind in rows.dtypes] == ["string"] * 2 + ["int"] * 38
+    assert sorted(map(tuple, rows.collect()), key=repr) == [("6", "5", *[None] * 38), ("x", "2147483648", *range(38))]
+
+
 def test_petition_files_keep_the_tables_types(spark, tmp_path):
     (tmp_path / "2010.csv").write_text("state,employer,initial_approvals,fiscal_year\nCA,ACME,12,2010\n")
     (row,) = ingest_petition_files(spark, str(tmp_path)).collect()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RECORD_SEPARATOR = "-+*-"
+INTEGER = r"\A(0|-?[1-9][0-9]{0,9})\z"
 
 
 def ticked(name: str) -> str:
@@ -45,8 +46,11 @@ def write_report(df: DataFrame, path: str) -> None:
 
 
 def whole_number(value: Column) -> Column:
-    """Whether a text is exactly how an integer prints, so that the number loses nothing of it."""
-    return value.try_cast("int").cast("string").eqNullSafe(value)
+    """Whether a text is exactly how an integer prints, so that the number loses nothing of it.
+
+    Only texts that look like one are cast, as a failed cast costs as much as reading many rows.
+    """
+    return F.when(value.rlike(INTEGER), value).try_cast("int").cast("string").eqNullSafe(value)
 
 
 def read_csv(
@@ -72,22 +76,25 @@ def read_csv(
     files = [(r.file, next(csv.reader([r.header.lstrip("\ufeff")], delimiter=sep), []), r.open) for r in tops.orderBy("file").collect()]
     if not files:
         return spark.createDataFrame([], schema or T.StructType([]))
-    names = list(dict.fromkeys(name for _, found, _ in files for name in found))
-    layouts = spark.createDataFrame([(file, found) for file, found, _ in files], "file string, names array<string>")
+    names = schema.names if schema is not None else list(dict.fromkeys(name for _, found, _ in files for name in found))
+    layouts = spark.createDataFrame(
+        [(file, [found.index(name) if name in found else None for name in names]) for file, found, _ in files], "file string, places array<int>"
+    )
 
     own = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max(len(found) for _, found, _ in files))])
     reader = spark.read.schema(own).option("header", True).option("enforceSchema", True).option("sep", sep).option("escape", '"')
     rows = reader.option("multiLine", any(is_open for _, _, is_open in files)).csv(path)
-    rows = rows.select(F.array(*own.names).alias("values"), F.col("_metadata.file_path").alias("file")).join(F.broadcast(layouts), "file")
-    place = lambda name: (F.array_position("names", name) - 1).cast("int")
-    value = lambda name: F.when(place(name) >= 0, F.nullif(F.get("values", place(name)), F.lit("")))
+    rows = rows.select(F.array(*own.names).alias("found"), F.col("_metadata.file_path").alias("file")).join(F.broadcast(layouts), "file")
+    # One expression over all columns: a copy for each would make code too long to be compiled.
+    rows = rows.select(F.transform("places", lambda place: F.nullif(F.get("found", place), F.lit(""))).alias("values"))
+    value = lambda i: F.get("values", F.lit(i))
     if schema is not None:
-        return rows.select(*(value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields))
-    table = rows.select(*(value(name).alias(name) for name in names))
-    if not infer:
-        return table
-    numbers = table.agg(*(F.bool_and(whole_number(F.col(ticked(n))) | F.col(ticked(n)).isNull()).alias(f"n{i}") for i, n in enumerate(names))).first()
-    return table.select(*(F.col(ticked(n)).cast("int" if numbers[i] else "string").alias(n) for i, n in enumerate(names)))
+        return rows.select(*(value(i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)))
+    numbers = set()
+    if infer:
+        seen = rows.select(F.transform("values", whole_number).alias("whole")).distinct().select(F.posexplode("whole"))
+        numbers = {r.pos for r in seen.groupBy("pos").agg(F.bool_and("col").alias("whole")).filter("whole").collect()}
+    return rows.select(*(value(i).cast("int" if i in numbers else "string").alias(name) for i, name in enumerate(names)))
 
 
 def read_positional(
