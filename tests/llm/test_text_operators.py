@@ -84,6 +84,20 @@ def test_components_of_long_paths(spark):
     assert components(edges.limit(0)).count() == 0
 
 
+def test_components_of_few_edges_take_few_jobs(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(500)], "a long, b long")
+    spark.sparkContext.setJobGroup("few edges", "")
+    try:
+        assert {r.component for r in components(edges).collect()} == {0}
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few edges")) <= 12
+        # Tasks that see a part of the edges each leave the rest to the shared rounds.
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert {r.component for r in components(edges).collect()} == {0}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     got, seen = {r.doc_id: r for r in substring_dedup.passage_report(docs, 13).collect()}, set()
     for i, text in enumerate(texts):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from visalens.llm.storage import shared_folder
 
+EDGES_AT_ONCE = 1_000_000
+
 
 def whole_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """The groups of a partition that is sorted by ``keys``, each in one frame.
@@ -42,18 +45,51 @@ def whole_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd
         yield pd.concat(open_group, ignore_index=True)
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every node to the smallest one that the links between ``a`` and ``b`` lead to."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        least, joined = np.minimum(root[a], root[b]), root.copy()
+        np.minimum.at(joined, root[a], least)
+        np.minimum.at(joined, root[b], least)
+        while (joined != joined[joined]).any():
+            joined = joined[joined]
+        root = joined
+    linked = root != np.arange(len(ids))
+    return ids[linked], ids[root[linked]]
+
+
+def _own_stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: list[pd.DataFrame] = []
+    for frame in chain(frames, [None]):
+        if frame is not None:
+            held.append(frame)
+        if held and (frame is None or sum(map(len, held)) >= EDGES_AT_ONCE):
+            edges = pd.concat(held)
+            yield pd.DataFrame(dict(zip("ab", stars(edges["a"].to_numpy(), edges["b"].to_numpy()))))
+            held = []
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of an edge table (a, b); component is the smallest node that can be reached.
 
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours to its smallest neighbour, then its smaller ones.  The number of
-    rounds grows with the logarithm of the longest path, the edge table never
-    grows, and each round is cut off by a checkpoint in shared storage.
+    Every task first connects what its own edges do, a bounded number at a time.
+    Then two steps alternate until each node has one link and that leads to a
+    root: every node links its larger neighbours to its smallest neighbour, then
+    its smaller ones.  The number of rounds grows with the logarithm of the longest
+    path, the edge table never grows, and each round is cut off by a checkpoint in
+    shared storage.
     """
     shared_folder(edges.sparkSession)
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct().checkpoint()
-    before = None
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
+    edges = edges.repartition("a").mapInPandas(_own_stars, "a long, b long").distinct().checkpoint()
     while True:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).agg(F.max(F.expr("up > 1 - down"))).first()[0] is not True:
+            break
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b").distinct()
@@ -65,9 +101,5 @@ def components(edges: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     root = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(root)
