@@ -199,6 +199,22 @@ def test_rare_words_get_the_same_ids_as_frequent_ones(docs):
     assert ids(1_000_000) == ids(50) == ids(0)
 
 
+def test_texts_are_encoded_where_they_are_read(docs):
+    plan = sentencepiece_lattice.encode(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "MapInPandas" in plan
+
+
+def test_a_word_has_the_same_path_in_a_task_and_in_the_joins(spark):
+    draw = random.Random(5)
+    pieces = {p: (i, -float(draw.randrange(1, 6))) for i, p in enumerate(["a", "b", "é", "ab", "ba", "aab", "bé", "abab", "éa"])}
+    words = sorted({"".join(draw.choices("abéx", k=draw.randrange(1, 9))) for _ in range(200)})
+    table = spark.createDataFrame([(p, *known) for p, known in pieces.items()], "piece string, id int, score double")
+    bytes_of = list(range(1000, 1256))
+    joined = sentencepiece_lattice.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table, bytes_of)
+    index = sentencepiece_lattice.PieceIndex(list(pieces), *zip(*pieces.values()), bytes_of)
+    assert {r.word: r.ids for r in joined.collect()} == {w: np.frombuffer(i, np.int32).tolist() for w, i in index.best_paths(words).items()}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

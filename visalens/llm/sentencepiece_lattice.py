@@ -12,8 +12,9 @@ that were trained by merging pairs, this can cut a word differently from the mer
 order; the ids decode to the same text either way.
 
 Encodings of frequent words go to every task; their number is bounded by FREQUENT.
-Those of all other words meet the documents that use them in blocks of BLOCK
-consecutive doc_ids, which bounds what a task holds.
+Any other word is encoded by the task that meets it, along the same lattice: it
+occurs so seldom that this costs less than carrying its ids to the texts.  Texts
+therefore stay where they are read, and only counts of words are shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,16 +31,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visalens.llm.storage import written
+from visalens.llm.token_hash import BASE, U, powers
 
-BLOCK = 500
 #: A word is frequent if it makes up one in FREQUENT of all words or more, so there are at most FREQUENT such words.
 FREQUENT = 1_000_000
 #: Words: a marked or unmarked run of ASCII letters and non-ASCII characters, a run of others, or a line
-#: feed; ▁ stands for a space.  Longer runs are cut after 48 characters.  Only plain ranges are used, so
-#: every regular-expression engine agrees.
-WORD = r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]{1,48}|▁?[\x00-\x09\x0B-\x40\x5B-\x60\x7B-\x7F]{1,48}|▁|\n"
+#: feed; ▁ stands for a space.  Longer runs are cut after 48 characters.
+WORD = re.compile(r"▁?[^\x00-\x40\x5B-\x60\x7B-\x7F▁]{1,48}|▁?[\x00-\x09\x0B-\x40\x5B-\x60\x7B-\x7F]{1,48}|▁|\n")
 BYTE_SCORE = -1e6
 WORDS_IN_TASK = 10_000
+#: Texts that a task works on at once.
+TEXTS_AT_ONCE = 500
 
 
 def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame:
@@ -61,18 +65,21 @@ def byte_ids(model_file: str | None = None) -> list[int]:
     return [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
 
-def words(text: Column) -> Column:
+def words_of(text: str | None) -> list[str]:
     """The words of a text in order; joined they are the text with ▁ for spaces and one before it.
 
     A ▁ in the text itself is indistinguishable from a space, as in the vocabulary.
     """
-    marked = F.concat(F.lit("▁"), F.translate(text, " ", "▁"))
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0)))
+    return WORD.findall("▁" + text.replace(" ", "▁")) if text else []
 
 
-def words_of(text: str) -> list[str]:
-    """The same for one text inside a task."""
-    return re.findall(WORD, "▁" + text.replace(" ", "▁")) if text else []
+def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for a in range(0, len(frame), TEXTS_AT_ONCE):
+            found: Counter[str] = Counter()
+            for text in frame["text"].iloc[a : a + TEXTS_AT_ONCE]:
+                found.update(words_of(text))
+            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
 
 def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) -> DataFrame:
@@ -103,35 +110,98 @@ def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) ->
     return lattice.select("word", F.aggregate("edges", start, best, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
 
 
+class PieceIndex:
+    """Pieces by a hash of their characters, to follow the lattices of many words at once inside a task."""
+
+    def __init__(self, pieces: Sequence[str], ids: Sequence[int], scores: Sequence[float], bytes_of: list[int]) -> None:
+        self.longest, self.bytes_of = max(map(len, pieces)), bytes_of
+        self.powers = powers(BASE, self.longest)
+        codes = np.array(pieces).view(np.uint32).reshape(len(pieces), -1).astype(U) + U(1)
+        sizes = np.array([len(p) for p in pieces])
+        hashes = np.zeros(len(pieces), U)
+        for k in range(self.longest):
+            long = np.flatnonzero(sizes > k)
+            hashes[long] += codes[long, sizes[long] - 1 - k] * self.powers[k]
+        order = np.argsort(hashes)
+        self.hashes, self.ids, self.scores = hashes[order], np.array(ids, np.int32)[order], np.array(scores, float)[order]
+        self.present = np.zeros(1 << 20, bool)
+        self.present[self.hashes >> U(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and the places of these."""
+        rows = np.flatnonzero(self.present[hashes >> U(44)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
+        same = self.hashes[at] == hashes[rows]
+        return rows[same], at[same]
+
+    def best_paths(self, words: Sequence[str]) -> dict[str, bytes]:
+        """int32 ids of each word, as ``encode_words`` finds them."""
+        if not words:
+            return {}
+        words = sorted(words, key=len, reverse=True)
+        sizes = np.array([len(w) for w in words])
+        codes = np.ascontiguousarray(np.array(words).view(np.uint32).reshape(len(words), -1).T).astype(U) + U(1)
+        scores = np.zeros((sizes[0] + 1, len(words)))
+        first, piece = np.zeros(scores.shape, np.int8), np.full(scores.shape, -1, np.int32)
+        for end in range(1, sizes[0] + 1):
+            n = int(np.searchsorted(-sizes, -end, side="right"))  # words that reach this end
+            best, hashes = scores[end - 1, :n] + BYTE_SCORE, np.zeros(n, U)
+            first[end] = end - 1
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                hashes += codes[start, :n] * self.powers[end - 1 - start]
+                rows, at = self.find(hashes)
+                score = scores[start, rows] + self.scores[at]
+                better = (score >= best[rows]) | (start == end - 1)
+                rows, at = rows[better], at[better]
+                best[rows], first[end, rows], piece[end, rows] = score[better], start, self.ids[at]
+            scores[end, :n] = best
+        passed, at, rows = np.zeros(scores.shape, bool), sizes, np.arange(len(words))
+        while len(rows):
+            passed[at, rows] = True
+            at = first[at, rows]
+            rows, at = rows[at > 0], at[at > 0]
+        ids, ends = piece.T[passed.T], np.cumsum(passed.sum(axis=0)) * 4
+        raw, found = ids.tobytes(), {}
+        for word, a, b in zip(words, [0, *ends.tolist()], ends.tolist()):
+            found[word] = raw[a:b]
+        for i in np.flatnonzero((passed & (piece < 0)).any(axis=0)).tolist():  # characters outside the vocabulary
+            word, path = words[i], []
+            for end in np.flatnonzero(passed[:, i]).tolist():
+                path += [piece[end, i]] if piece[end, i] >= 0 else [self.bytes_of[b] for b in word[end - 1].encode()]
+            found[word] = np.array(path, np.int32).tobytes()
+        return found
+
+
 def encode(docs: DataFrame, model_file: str | None = None, frequent_share: int = FREQUENT) -> DataFrame:
     """doc_id, ids (the piece ids of the whole text) and text_crc32 of every document.
 
     Null and empty texts have no ids.  text_crc32 lets a reader prove that the ids decode to the text.
     Encodings of words that make up one in ``frequent_share`` of all words or more go to every task.
     """
-    spark = docs.sparkSession
-    pieces, bytes_of = piece_table(spark, model_file), byte_ids(model_file)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("doc_id") / BLOCK).alias("block"))
-    counts = written(texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count(), "words")
+    context = docs.sparkSession.sparkContext
+    pieces, bytes_of = piece_table(docs.sparkSession, model_file), byte_ids(model_file)
+    counts = docs.select("text").mapInPandas(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("count"))
+    counts = written(counts, "words")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    is_frequent = F.col("count") * frequent_share >= total
-
-    def encoded(kept: Column) -> DataFrame:
-        """Every word becomes dozens of edges, so tasks get a bounded number of words instead of bytes."""
-        found = counts.filter(kept).select("word")
-        return encode_words(found.repartition(1 + found.count() // WORDS_IN_TASK, "word"), pieces, bytes_of)
-
-    frequent = spark.sparkContext.broadcast({row["word"]: np.array(row["ids"], np.int32).tobytes() for row in encoded(is_frequent).collect()})
-    used = texts.select(F.col("block").alias("user"), F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    rare = used.join(F.broadcast(counts.filter(is_frequent).select("word")), "word", "left_anti").join(encoded(~is_frequent), "word")
-
-    def look_up(texts: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        common, own = frequent.value, {w: np.asarray(i, np.int32).tobytes() for w, i in zip(rare["word"], rare["ids"])}
-        ids = [np.frombuffer(b"".join([common.get(w) or own[w] for w in words_of(t)]), np.int32) for t in texts["text"]]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": ids, "text_crc32": [zlib.crc32(t.encode()) for t in texts["text"]]})
-
-    by_block = texts.groupBy("block").cogroup(rare.groupBy("user"))
-    return by_block.applyInPandas(look_up, "doc_id long, ids array<int>, text_crc32 long")
+    found = counts.filter(F.col("count") * frequent_share >= total).select("word")
+    # Every word becomes dozens of edges, so tasks get a bounded number of words instead of bytes.
+    encoded = encode_words(found.repartition(1 + found.count() // WORDS_IN_TASK, "word"), pieces, bytes_of)
+    frequent = context.broadcast({row["word"]: np.array(row["ids"], np.int32).tobytes() for row in encoded.collect()})
+    plain = pieces.toPandas()
+    index = context.broadcast(PieceIndex(plain["piece"].tolist(), plain["id"], plain["score"], bytes_of))
+
+    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        common = frequent.value
+        for frame in frames:
+            for a in range(0, len(frame), TEXTS_AT_ONCE):
+                some = frame.iloc[a : a + TEXTS_AT_ONCE]
+                texts = [t or "" for t in some["text"]]
+                split = [words_of(t) for t in texts]
+                own = index.value.best_paths(list(set().union(*split) - common.keys()))
+                ids = [np.frombuffer(b"".join([common.get(w) or own[w] for w in words]), np.int32) for words in split]
+                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "ids": ids, "text_crc32": [zlib.crc32(t.encode()) for t in texts]})
+
+    return docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, ids array<int>, text_crc32 long")
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
