@@ -12,6 +12,7 @@ from visalens.llm import decontamination, html_extraction, language_id, near_ded
 from visalens.llm import sentencepiece_lattice, substring_dedup, suffix_dedup, token_output
 from visalens.llm.groups import components
 from visalens.llm.shared_passages import Windows, covered, shared_spans
+from visalens.llm.storage import table
 
 SCHEMA = "doc_id long, text string, lang string, cluster string, anchor string"
 
@@ -377,6 +378,18 @@ def test_frequent_passage_in_many_surroundings_is_not_gathered(spark):
         assert want and got.keys() == want.keys() and all((got[k] == want[k]).all() for k in want)
 
 
+def test_tasks_get_long_texts_in_small_batches(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 50_000).alias("text"))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(frames):
+        for frame in frames:
+            yield frame[["doc_id"]].iloc[:1].assign(size=frame["text"].str.len().sum())
+
+    found = table(spark, str(tmp_path), "documents").mapInPandas(sizes, "doc_id long, size long").collect()
+    assert sum(r["size"] for r in found) == 60 * 250_000 and max(r["size"] for r in found) < 5_000_000
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (near_dedup.near_duplicates(none), substring_dedup.passage_report(none), suffix_dedup.string_report(none), sentencepiece_lattice.encode(none)):
