@@ -99,6 +99,14 @@ def test_components_of_few_edges_take_few_jobs(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_what_meets_a_cluster_under_many_keys_is_compared_once(spark):
+    cluster, keys = range(100), range(1000, 1040)
+    known = spark.createDataFrame([(n, 0) for n in cluster], "node long, component long")
+    members = [(key, n) for key in keys for n in (*cluster, 500, 501)] + [(7000, 600), (7000, 601), (7001, 1), (7001, 2)]
+    found = near_dedup.around_components(spark.createDataFrame(members, "group long, node long"), known).collect()
+    assert sorted(found) == [(0, n) for n in (*cluster, 500, 501)] + [(7000, 600), (7000, 601)]
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     got, seen = {r.doc_id: r for r in substring_dedup.passage_report(docs, 13).collect()}, set()
     for i, text in enumerate(texts):

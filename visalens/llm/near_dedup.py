@@ -2,25 +2,27 @@
 
 Every document has a signature of b-bit coordinates; two documents agree in a
 coordinate with a probability equal to the Jaccard similarity of their word
-shingles.  Signatures are cut into chunks of four coordinates.  If two of them
-differ in fewer than twice as many coordinates as there are chunks, some chunk
-differs in one coordinate at most (pigeonhole), so the join enumerates, per
-chunk, the four ways of leaving one coordinate out and meets on what is left.
-All pairs below that distance are found.  The number of chunks follows from
-the threshold, so that a pair at it is beyond that distance once in 100,000.
+shingles.  The first coordinates are cut into chunks of six.  The join enumerates,
+per chunk, the six ways of leaving one coordinate out and meets on what is left,
+so it finds all pairs with a chunk that differs in one coordinate at most.  The
+number of chunks follows from the threshold, so that a pair at it has no such
+chunk once in 100,000.  Five coordinates on which to meet keep those apart that
+share a passage only, however many documents have it.  Those that meet are
+neighbours if their whole signatures are as close as the threshold asks for.
 
 Found neighbours form clusters; inside a cluster links are confirmed on the
 full shingle sets, and only links that connect something new are written.  No
 step lists all pairs of a group: equal sets are merged first, keys with the same
 members count once, and large groups are dealt over tiles that meet only where
 their members are not connected yet.  Keys take turns, few at first: a key whose
-members are all connected by then is not looked at again.
+members are all connected by then is not looked at again, and what else meets a
+cluster is compared with it once, whatever the number of keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -31,20 +33,32 @@ from visalens.llm.groups import components, whole_groups
 from visalens.llm.storage import written
 from visalens.llm.token_hash import U, mix, shingle_sets, slices
 
-CHUNK = 4
+CHUNK = 6
+COORDINATES = 128
 TILE = 512
-#: The first key has the first turn, the other keys of its chunk the second, and those of all other chunks the third.
-TURNS = (1, CHUNK)
-COORDINATE_BITS = 21
+#: The keys of the first chunk have the first turn, all others the second.
+TURNS = (CHUNK,)
+COORDINATE_BITS = 16
+RARELY = 1e-5
 
 
 def chunks_for(threshold: float) -> int:
-    """Chunks at which a pair of that similarity exceeds the guaranteed distance once in 100,000."""
-    for chunks in range(2, 100):
-        n, miss = chunks * CHUNK, 1 - threshold
-        if sum(comb(n, k) * miss**k * threshold ** (n - k) for k in range(2 * chunks, n + 1)) < 1e-5:
-            return chunks
-    raise ValueError("the threshold is too low for signatures")
+    """Chunks among which a pair of that similarity has none with at most one difference once in 100,000."""
+    found = threshold**CHUNK + CHUNK * (1 - threshold) * threshold ** (CHUNK - 1)
+    chunks = ceil(log(RARELY) / log(1 - found)) if found < 1 else 1
+    if chunks * CHUNK > COORDINATES:
+        raise ValueError("the threshold is too low for signatures")
+    return chunks
+
+
+def distance_for(threshold: float) -> int:
+    """Differing coordinates that a pair of that similarity exceeds once in 100,000."""
+    beyond, n = 1.0, COORDINATES
+    for k in range(n + 1):
+        beyond -= comb(n, k) * (1 - threshold) ** k * threshold ** (n - k)
+        if beyond < RARELY:
+            return k
+    return n
 
 
 def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
@@ -58,21 +72,24 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     return mix(out) & U((1 << COORDINATE_BITS) - 1)
 
 
-def chunk_keys(signature: np.ndarray) -> np.ndarray:
-    """Per signature the keys it is found by: each chunk with one of its coordinates left out."""
+def chunk_keys(signature: np.ndarray, chunk: int = 4) -> np.ndarray:
+    """Per signature the keys it is found by: each chunk with one of its coordinates left out.
+
+    Signatures that differ in fewer than twice as many coordinates as there are chunks share one.
+    """
     rows, size = signature.shape
     out = np.empty((rows, size), U)
-    for c in range(0, size, CHUNK):
-        for left_out in range(CHUNK):
+    for c in range(0, size, chunk):
+        for left_out in range(chunk):
             key = np.full(rows, c + left_out + 1, U)
-            for k in range(c, c + CHUNK):
+            for k in range(c, c + chunk):
                 if k != c + left_out:
                     key = mix(key * U(3) + signature[:, k])
             out[:, c + left_out] = key
     return out
 
 
-def _sketch(width: int, size: int):
+def _sketch(width: int):
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             ids = frame["doc_id"].to_numpy()
@@ -84,7 +101,7 @@ def _sketch(width: int, size: int):
                 out["set_b"] = [int(mix(s).sum(dtype=U).view(np.int64)) for s in sets]
                 out["signature"] = None
                 if full:
-                    found = signatures([sets[i] for i in full], size).astype(np.int32)
+                    found = signatures([sets[i] for i in full], COORDINATES).astype(np.uint16).view(np.int16)
                     column = np.empty(len(raws), object)
                     for i, row in zip(full, found):
                         column[i] = row
@@ -94,14 +111,17 @@ def _sketch(width: int, size: int):
     return sketch
 
 
-def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        if len(frame):
-            keys = chunk_keys(np.stack(frame["signature"]).astype(U)).view(np.int64)
-            turn = np.searchsorted(TURNS, np.arange(keys.shape[1]), side="right")
-            yield pd.DataFrame(
-                {"node": np.repeat(frame["node"].to_numpy(), keys.shape[1]), "key": keys.ravel(), "turn": np.tile(turn, len(keys)).astype(np.int32)}
-            )
+def _keys(chunks: int):
+    def keys_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                keys = chunk_keys(np.stack(frame["signature"])[:, : chunks * CHUNK].astype(U), CHUNK).view(np.int64)
+                turn = np.searchsorted(TURNS, np.arange(keys.shape[1]), side="right")
+                yield pd.DataFrame(
+                    {"node": np.repeat(frame["node"].to_numpy(), keys.shape[1]), "key": keys.ravel(), "turn": np.tile(turn, len(keys)).astype(np.int32)}
+                )
+
+    return keys_of
 
 
 def forest(linked: np.ndarray, ids: np.ndarray, parts: np.ndarray) -> list[tuple[int, int]]:
@@ -227,7 +247,25 @@ def connected(members: DataFrame, payload: DataFrame, compare: Callable, known:
     down = wanted.filter("apart").select(*place, own_tile(rows).alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"))
     across = wanted.select(*place, F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), own_tile(columns).alias("column"))
     crossed = down.unionByName(across).select("group", (F.col("row") * F.col("columns") + F.col("column")).alias("tile"), "node", "part")
-    return components(compared(crossed).unionByName(as_links(found)))
+    links = written(compared(crossed), "links")
+    return found if links.isEmpty() else components(links.unionByName(as_links(found)))
+
+
+def around_components(members: DataFrame, known: DataFrame) -> DataFrame:
+    """``members`` (group, node) with one group in place of all that have most members in the same known component.
+
+    It holds that component and all nodes that met it, so that these are compared with
+    it once, not under every key that its members share.  Groups inside one component go.
+    """
+    part = F.coalesce("component", "node").alias("part")
+    members = written(members.join(known, "node", "left").select("group", "node", part), "met")
+    parts = members.groupBy("group", "part").agg(F.count("*").alias("size"))
+    groups = parts.groupBy("group").agg(F.sum("size").alias("n"), F.max(F.struct("size", "part")).alias("most")).filter("most.size < n")
+    groups = groups.select("group", F.when(F.expr("2 * most.size > n"), F.col("most.part")).alias("around"))
+    met = written(members.join(groups, "group").select(F.coalesce("around", "group").alias("group"), "node", "around").distinct(), "around")
+    centres = met.filter("around IS NOT NULL").select(F.col("around").alias("component")).distinct()
+    whole = known.join(centres, "component").select(F.col("component").alias("group"), "node")
+    return met.select("group", "node").unionByName(whole).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -240,11 +278,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     document is that one).  Null and empty texts have no shingles and no links.
     Other columns of ``docs`` play no part.
     """
-    chunks = chunks_for(percent / 100)
     sketches = written(
         docs.select("doc_id", "text").mapInPandas(
-            _sketch(width, chunks * CHUNK),
-            "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>",
+            _sketch(width),
+            "doc_id long, n_shingles long, set_a long, set_b long, signature array<smallint>",
         ),
         "sketches",
     )
@@ -253,14 +290,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     texts = written(full.groupBy(*same).agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("node")), "texts")
 
     # Keys that two texts share; keys with the same members count once.
-    keys = texts.select("node", "signature").mapInPandas(_keys, "node long, key long, turn int")
+    keys = texts.select("node", "signature").mapInPandas(_keys(chunks_for(percent / 100)), "node long, key long, turn int")
     members = F.sum(F.xxhash64("node").cast("decimal(20,0)"))
     met = keys.groupBy("key").agg(F.count("*").alias("n"), members.alias("members"), F.min("turn").alias("turn")).filter("n > 1")
     met = met.groupBy("n", "members").agg(F.min(F.struct("turn", "key")).alias("first")).select("first.*")
     candidates = written(keys.drop("turn").join(met, "key").select(F.col("key").alias("group"), "node", "turn"), "candidates")
     clusters = None
     for turn in range(len(TURNS) + 1):
-        clusters = connected(candidates.filter(F.col("turn") == turn), texts.select("node", "signature"), _close_signatures(2 * chunks - 1), clusters)
+        met = candidates.filter(F.col("turn") == turn).select("group", "node")
+        met = met if clusters is None else around_components(met, clusters)
+        clusters = connected(met, texts.select("node", "signature"), _close_signatures(distance_for(percent / 100)), clusters)
 
     # Within a cluster of neighbours, links are confirmed on the full sets.
     clusters = clusters.withColumnRenamed("component", "group")
