@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from visalens.llm import decontamination, html_extraction, language_id, near_dedup, neighbours, quality
+from visalens.llm import decontamination, groups, html_extraction, language_id, near_dedup, neighbours, quality
 from visalens.llm import sentencepiece_lattice, substring_dedup, suffix_dedup, token_output
 from visalens.llm.groups import components
 from visalens.llm.shared_passages import Windows, covered, shared_spans
@@ -99,6 +99,13 @@ def test_components_of_few_edges_take_few_jobs(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_shared_rounds_connect_what_one_task_may_not(spark, monkeypatch):
+    monkeypatch.setattr(groups, "EDGES_AT_ONCE", 1)
+    edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 102), (101, 102)], "a long, b long").repartition(5)
+    got = {r.node: r.component for r in components(edges).collect()}
+    assert got == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100, 102: 100}
+
+
 def test_what_meets_a_cluster_under_many_keys_is_compared_once(spark):
     cluster, keys = range(100), range(1000, 1040)
     known = spark.createDataFrame([(n, 0) for n in cluster], "node long, component long")

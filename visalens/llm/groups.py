@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visalens.llm.storage import shared_folder
+from visalens.llm.storage import shared_folder, written
 
 EDGES_AT_ONCE = 1_000_000
 
@@ -76,16 +76,19 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, component) of an edge table (a, b); component is the smallest node that can be reached.
 
     Every task first connects what its own edges do, a bounded number at a time.
-    Then two steps alternate until each node has one link and that leads to a
-    root: every node links its larger neighbours to its smallest neighbour, then
-    its smaller ones.  The number of rounds grows with the logarithm of the longest
-    path, the edge table never grows, and each round is cut off by a checkpoint in
-    shared storage.
+    If fewer than EDGES_AT_ONCE are left, one task connects these.  Otherwise two
+    steps alternate until each node has one link and that leads to a root: every
+    node links its larger neighbours to its smallest neighbour, then its smaller
+    ones.  The number of rounds grows with the logarithm of the longest path, the
+    edge table never grows, and each round is cut off by a checkpoint in shared
+    storage.
     """
     shared_folder(edges.sparkSession)
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
-    edges = edges.repartition("a").mapInPandas(_own_stars, "a long, b long").distinct().checkpoint()
-    while True:
+    edges = edges.select("a", "b").filter("a <> b")
+    edges = written(edges.mapInPandas(_own_stars, "a long, b long"), "edges")
+    few = edges.count() < EDGES_AT_ONCE
+    edges = written(edges.coalesce(1).mapInPandas(_own_stars, "a long, b long"), "stars") if few else edges.distinct().checkpoint()
+    while not few:
         ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
         ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
         if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).agg(F.max(F.expr("up > 1 - down"))).first()[0] is not True:
