@@ -46,14 +46,14 @@ def chunks_for(threshold: float) -> int:
     """Chunks among which a pair of that similarity has none with at most one difference once in 100,000."""
     found = threshold**CHUNK + CHUNK * (1 - threshold) * threshold ** (CHUNK - 1)
     chunks = ceil(log(RARELY) / log(1 - found)) if found < 1 else 1
-    if chunks * CHUNK > COORDINATES:
+    if chunks > 99:
         raise ValueError("the threshold is too low for signatures")
     return chunks
 
 
-def distance_for(threshold: float) -> int:
-    """Differing coordinates that a pair of that similarity exceeds once in 100,000."""
-    beyond, n = 1.0, COORDINATES
+def distance_for(threshold: float, n: int) -> int:
+    """Differing coordinates of ``n`` that a pair of that similarity exceeds once in 100,000."""
+    beyond = 1.0
     for k in range(n + 1):
         beyond -= comb(n, k) * (1 - threshold) ** k * threshold ** (n - k)
         if beyond < RARELY:
@@ -89,7 +89,7 @@ def chunk_keys(signature: np.ndarray, chunk: int = 4) -> np.ndarray:
     return out
 
 
-def _sketch(width: int):
+def _sketch(width: int, size: int):
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             ids = frame["doc_id"].to_numpy()
@@ -101,7 +101,7 @@ def _sketch(width: int):
                 out["set_b"] = [int(mix(s).sum(dtype=U).view(np.int64)) for s in sets]
                 out["signature"] = None
                 if full:
-                    found = signatures([sets[i] for i in full], COORDINATES).astype(np.uint16).view(np.int16)
+                    found = signatures([sets[i] for i in full], size).astype(np.uint16).view(np.int16)
                     column = np.empty(len(raws), object)
                     for i, row in zip(full, found):
                         column[i] = row
@@ -278,9 +278,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     document is that one).  Null and empty texts have no shingles and no links.
     Other columns of ``docs`` play no part.
     """
+    chunks = chunks_for(percent / 100)
+    size = max(COORDINATES, chunks * CHUNK)
     sketches = written(
         docs.select("doc_id", "text").mapInPandas(
-            _sketch(width),
+            _sketch(width, size),
             "doc_id long, n_shingles long, set_a long, set_b long, signature array<smallint>",
         ),
         "sketches",
@@ -290,7 +292,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     texts = written(full.groupBy(*same).agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("node")), "texts")
 
     # Keys that two texts share; keys with the same members count once.
-    keys = texts.select("node", "signature").mapInPandas(_keys(chunks_for(percent / 100)), "node long, key long, turn int")
+    keys = texts.select("node", "signature").mapInPandas(_keys(chunks), "node long, key long, turn int")
     members = F.sum(F.xxhash64("node").cast("decimal(20,0)"))
     met = keys.groupBy("key").agg(F.count("*").alias("n"), members.alias("members"), F.min("turn").alias("turn")).filter("n > 1")
     met = met.groupBy("n", "members").agg(F.min(F.struct("turn", "key")).alias("first")).select("first.*")
@@ -299,7 +301,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     for turn in range(len(TURNS) + 1):
         met = candidates.filter(F.col("turn") == turn).select("group", "node")
         met = met if clusters is None else around_components(met, clusters)
-        clusters = connected(met, texts.select("node", "signature"), _close_signatures(distance_for(percent / 100)), clusters)
+        clusters = connected(met, texts.select("node", "signature"), _close_signatures(distance_for(percent / 100, size)), clusters)
 
     # Within a cluster of neighbours, links are confirmed on the full sets.
     clusters = clusters.withColumnRenamed("component", "group")
