@@ -215,6 +215,19 @@ def test_rare_words_get_the_same_ids_as_frequent_ones(docs):
     assert ids(1_000_000) == ids(50) == ids(0)
 
 
+def test_no_word_goes_beyond_a_space(texts):
+    for text in [*texts, " a  b▁c\n d ", "x" * 100 + " é!", "▁"]:
+        words = [sentencepiece_lattice.words_of(s) or ["▁"] for s in sentencepiece_lattice.stretches_of(text)]
+        assert [w for some in words for w in some] == sentencepiece_lattice.words_of(text)
+
+
+def test_few_pieces_share_a_place_in_the_index():
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 5000)]
+    index = sentencepiece_lattice.PieceIndex(letters, range(5000), [0.0] * 5000, list(range(256)))
+    assert np.bincount(np.sort(index.hashes) >> np.uint64(44)).max() < 5
+    assert {w: np.frombuffer(i, np.int32).tolist() for w, i in index.best_paths(letters).items()} == {w: [k] for k, w in enumerate(letters)}
+
+
 def test_texts_are_encoded_where_they_are_read(docs):
     plan = sentencepiece_lattice.encode(docs)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning" not in plan and "MapInPandas" in plan

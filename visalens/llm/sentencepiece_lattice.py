@@ -11,10 +11,11 @@ The best path is the one with the largest sum of piece scores.  For vocabularies
 that were trained by merging pairs, this can cut a word differently from the merge
 order; the ids decode to the same text either way.
 
-Encodings of frequent words go to every task; their number is bounded by FREQUENT.
+Words are counted by the stretches between spaces that hold them.  Encodings of the
+words of frequent stretches go to every task; FREQUENT and LONGEST bound their number.
 Any other word is encoded by the task that meets it, along the same lattice: it
 occurs so seldom that this costs less than carrying its ids to the texts.  Texts
-therefore stay where they are read, and only counts of words are shuffled.
+therefore stay where they are read, and only counts are shuffled.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from visalens.llm.storage import written
 from visalens.llm.token_hash import BASE, U, powers
 
-#: A word is frequent if it makes up one in FREQUENT of all words or more, so there are at most FREQUENT such words.
+#: A stretch is frequent if it makes up one in FREQUENT of all stretches or more, so there are at most FREQUENT such ones.
 FREQUENT = 1_000_000
 #: Words: a marked or unmarked run of ASCII letters and non-ASCII characters, a run of others, or a line
 #: feed; ▁ stands for a space.  Longer runs are cut after 48 characters.
@@ -42,6 +43,10 @@ BYTE_SCORE = -1e6
 WORDS_IN_TASK = 10_000
 #: Texts that a task works on at once.
 TEXTS_AT_ONCE = 500
+#: Characters of a stretch between spaces that is counted; the task that meets a longer one encodes its words.
+LONGEST = 48
+#: Seldom words whose ids a task keeps for its next texts.
+KNOWN = 100_000
 
 
 def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame:
@@ -73,13 +78,23 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall("▁" + text.replace(" ", "▁")) if text else []
 
 
-def _word_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def stretches_of(text: str | None) -> list[str]:
+    """What stands between the spaces of a text.  No word goes beyond one, so equal stretches have equal words."""
+    return text.replace("▁", " ").split(" ") if text else []
+
+
+def _stretch_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for a in range(0, len(frame), TEXTS_AT_ONCE):
             found: Counter[str] = Counter()
             for text in frame["text"].iloc[a : a + TEXTS_AT_ONCE]:
-                found.update(words_of(text))
-            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+                found.update(stretches_of(text))
+            yield pd.DataFrame({"stretch": list(found), "n": list(found.values())})
+
+
+def _words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield pd.DataFrame({"word": list(set(WORD.findall("".join("▁" + s for s in frame["stretch"]))))}, dtype=object)
 
 
 def encode_words(distinct: DataFrame, pieces: DataFrame, bytes_of: list[int]) -> DataFrame:
@@ -115,7 +130,7 @@ class PieceIndex:
 
     def __init__(self, pieces: Sequence[str], ids: Sequence[int], scores: Sequence[float], bytes_of: list[int]) -> None:
         self.longest, self.bytes_of = max(map(len, pieces)), bytes_of
-        self.powers = powers(BASE, self.longest)
+        self.powers = powers(BASE, self.longest + 1)[1:]
         codes = np.array(pieces).view(np.uint32).reshape(len(pieces), -1).astype(U) + U(1)
         sizes = np.array([len(p) for p in pieces])
         hashes = np.zeros(len(pieces), U)
@@ -124,14 +139,19 @@ class PieceIndex:
             hashes[long] += codes[long, sizes[long] - 1 - k] * self.powers[k]
         order = np.argsort(hashes)
         self.hashes, self.ids, self.scores = hashes[order], np.array(ids, np.int32)[order], np.array(scores, float)[order]
-        self.present = np.zeros(1 << 20, bool)
-        self.present[self.hashes >> U(44)] = True
+        # Hashes with equal first 20 bits stand together: where they begin, and how many there are at most.
+        group = (self.hashes >> U(44)).astype(np.int64)
+        sizes = np.bincount(group, minlength=1 << 20)
+        self.present, self.begin, self.most = sizes > 0, (np.cumsum(sizes) - sizes).astype(np.int32), int(sizes.max())
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are pieces, and the places of these."""
-        rows = np.flatnonzero(self.present[hashes >> U(44)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[rows]), len(self.hashes) - 1)
-        same = self.hashes[at] == hashes[rows]
+        group = (hashes >> U(44)).view(np.int64)
+        rows = np.flatnonzero(self.present[group])
+        wanted, at = hashes[rows], self.begin[group[rows]]
+        for _ in range(self.most - 1):
+            at = np.minimum(at + (self.hashes[at] < wanted), len(self.hashes) - 1)
+        same = self.hashes[at] == wanted
         return rows[same], at[same]
 
     def best_paths(self, words: Sequence[str]) -> dict[str, bytes]:
@@ -176,14 +196,15 @@ def encode(docs: DataFrame, model_file: str | None = None, frequent_share: int =
     """doc_id, ids (the piece ids of the whole text) and text_crc32 of every document.
 
     Null and empty texts have no ids.  text_crc32 lets a reader prove that the ids decode to the text.
-    Encodings of words that make up one in ``frequent_share`` of all words or more go to every task.
+    Encodings of the words in stretches between spaces that make up one in ``frequent_share`` of all or more go to every task.
     """
     context = docs.sparkSession.sparkContext
     pieces, bytes_of = piece_table(docs.sparkSession, model_file), byte_ids(model_file)
-    counts = docs.select("text").mapInPandas(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("count"))
-    counts = written(counts, "words")
+    counts = docs.select("text").mapInPandas(_stretch_counts, "stretch string, n long").filter(F.length("stretch") <= LONGEST)
+    counts = written(counts.groupBy("stretch").agg(F.sum("n").alias("count")), "stretches")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    found = counts.filter(F.col("count") * frequent_share >= total).select("word")
+    found = counts.filter(F.col("count") * frequent_share >= total).select("stretch")
+    found = written(found.mapInPandas(_words, "word string").distinct(), "words")
     # Every word becomes dozens of edges, so tasks get a bounded number of words instead of bytes.
     encoded = encode_words(found.repartition(1 + found.count() // WORDS_IN_TASK, "word"), pieces, bytes_of)
     frequent = context.broadcast({row["word"]: np.array(row["ids"], np.int32).tobytes() for row in encoded.collect()})
@@ -192,13 +213,16 @@ def encode(docs: DataFrame, model_file: str | None = None, frequent_share: int =
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         common = frequent.value
+        known = dict(common)
         for frame in frames:
             for a in range(0, len(frame), TEXTS_AT_ONCE):
                 some = frame.iloc[a : a + TEXTS_AT_ONCE]
                 texts = [t or "" for t in some["text"]]
                 split = [words_of(t) for t in texts]
-                own = index.value.best_paths(list(set().union(*split) - common.keys()))
-                ids = [np.frombuffer(b"".join([common.get(w) or own[w] for w in words]), np.int32) for words in split]
+                if len(known) > len(common) + KNOWN:
+                    known = dict(common)
+                known |= index.value.best_paths(list(set().union(*split).difference(known)))
+                ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
                 yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "ids": ids, "text_crc32": [zlib.crc32(t.encode()) for t in texts]})
 
     return docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, ids array<int>, text_crc32 long")
@@ -213,11 +237,18 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     pieces = [model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
     for value, i in enumerate(byte_ids(model_file)):
         pieces[i] = bytes([value])
-    table = encoded.sparkSession.sparkContext.broadcast(pieces)
+    sizes = np.array([len(p) for p in pieces])
+    table = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes))
+
+    def joined(ids: np.ndarray) -> str:
+        """All bytes of the pieces at once, each from its place in the table."""
+        letters, begin, sizes = table.value
+        size = sizes[ids]
+        shift = begin[ids] - (np.cumsum(size) - size)
+        return letters[np.arange(size.sum()) + np.repeat(shift, size)].tobytes().decode("utf-8", "replace")[1:]
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        known = table.value
-        return pd.Series([b"".join(map(known.__getitem__, i.tolist())).decode("utf-8", "replace")[1:] for i in ids], dtype=object)
+        return pd.Series([joined(i) if len(i) else "" for i in ids], dtype=object)
 
     return encoded.withColumn("text", text("ids"))
