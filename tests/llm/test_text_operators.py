@@ -317,6 +317,19 @@ def test_any_mix_of_white_space_is_encoded_like_the_tokenizer():
         assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_come_again_are_encoded_once(monkeypatch):
+    import os
+
+    monkeypatch.setattr(token_output, "CACHED_WORDS", 40)
+    encoder, learned = token_output.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: (learned.extend(words), learn(words)))
+    for k in range(20):
+        text = "On every page " + " ".join(f"word{k}x{i}" for i in range(9))
+        assert next(encoder.encode([text])).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert learned.count("every") == 1 and len(encoder.known) + len(encoder.before) <= 40
+
+
 def test_headings_that_all_articles_share_stay(spark):
     page = "<body><div class='m'>Home</div><div class='t'><h1>Case {0}</h1><h2>Summary</h2><p>Text {0}</p><p>All rights reserved</p></div></body>"
     rows = [(k, f"http://a.example/{k}", page.format(k)) for k in range(9)]

@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64
 BLOCK_IDS = 1 << 18
 BLOCKS = "part int, before long, doc_ids array<long>, counts array<int>, words binary"
 CACHED_WORDS = 1_000_000
+WORDS_IN_LINE = 50
 
 
 def pack(ids: np.ndarray) -> np.ndarray:
@@ -49,7 +51,7 @@ def pack(ids: np.ndarray) -> np.ndarray:
         w = widest[half]
         fits = np.maximum(w[:n], w[count - half : count - half + n]) <= np.uint8(WIDTHS[s])
         np.copyto(selector, np.uint8(s), where=fits)
-    steps, starts, at = COUNTS[selector].tolist(), [], 0
+    steps, starts, at = COUNTS.astype(np.uint8)[selector].tobytes(), [], 0
     while at < n:
         starts.append(at)
         at += steps[at]
@@ -116,20 +118,24 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size()
         self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def learn(self, words: Sequence[str]) -> None:
         """Encodes new pieces, each with the space before it.
 
-        Those without a space inside are encoded as one text, where a token that
-        begins with a space begins the next piece.
+        Those without a space inside are encoded many in a line, where a token that
+        begins with a space begins the next piece.  The library takes longer for a
+        word in short lines, and also in very long ones.
         """
         plain = [w for w in words if " " not in w]
-        for a in range(0, len(plain), 500):
-            some = plain[a : a + 500]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
-            edges = [*np.flatnonzero(self.begins[ids]).tolist(), len(ids)]
+        for a in range(0, len(plain), 5000):
+            some = plain[a : a + 5000]
+            lines = [" " + " ".join(some[b : b + WORDS_IN_LINE]) for b in range(0, len(some), WORDS_IN_LINE)]
+            encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable([line.ids for line in encoded]), np.uint32)
+            edges, raw = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)], ids.tobytes()
             for word, first, end in zip(some, edges[:-1], edges[1:], strict=True):
-                self.known[word] = ids[first:end].tobytes()
+                self.known[word] = raw[first:end]
         for word in words:
             if " " in word:
                 self.known[word] = self.whole(" " + word)
@@ -147,10 +153,12 @@ class WordEncoder:
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """uint32 ids of each text; null is empty."""
         split = [self.pieces(t) for t in texts]
-        wanted = {w for words in split if words for w in words[1:]}
-        if len(self.known) + len(wanted) > CACHED_WORDS:
-            self.known = {}
-        self.learn([w for w in wanted if w not in self.known])
+        wanted = set().union(*[words[1:] for words in split if words])
+        if len(self.known) + len(wanted) > CACHED_WORDS // 2:  # words that come again are taken over
+            self.known, self.before = {}, self.known
+        new = wanted.difference(self.known)
+        self.known |= {w: self.before[w] for w in new if w in self.before}
+        self.learn(list(new.difference(self.known)))
         for text, words in zip(texts, split):
             if words:
                 found = self.whole(words[0]) + b"".join(map(self.known.__getitem__, words[1:]))
