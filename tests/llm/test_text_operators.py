@@ -390,6 +390,23 @@ def test_rare_templates_of_a_large_host(spark):
     assert got == {k: f"Story {k}" if k % 40 == 7 else f"Post {k}" for k in range(200)}
 
 
+def same_as_window_by_window(rows, spans, windows, keep):
+    """Compares spans with those found by looking up every window of every text."""
+    got = {r.doc_id: covered(r.spans, 3000) for r in spans.collect()}
+    texts = [text.encode().split() if windows.words else text.encode() for _, text in rows]
+    places: dict[object, list[int]] = {}
+    for k, text in enumerate(texts):
+        for i in range(len(text) - windows.width + 1):
+            places.setdefault(tuple(text[i : i + windows.width]), []).append((k, i))
+    want = {}
+    for k, text in enumerate(texts):
+        for i in range(len(text) - windows.width + 1):
+            at = places[tuple(text[i : i + windows.width])]
+            if {"document": at[0][0] < k, "none": len(at) > 1, "first": at[0] < (k, i)}[keep]:
+                want.setdefault(k, np.zeros(3000, bool))[i : i + windows.width] = True
+    assert want and got.keys() == want.keys() and all((got[k] == want[k]).all() for k in want)
+
+
 def test_frequent_passage_in_many_surroundings_is_not_gathered(spark):
     line = " ".join(prose(50, 10))
     rows = [(k, " ".join([*prose(100 + k % 290, 12), line, *prose(1000 + k, 12)])) for k in range(300)]
@@ -404,19 +421,23 @@ def test_frequent_passage_in_many_surroundings_is_not_gathered(spark):
             assert frame["anchor"].value_counts().max() <= 50
             return resolve(frame)
 
-        got = {r.doc_id: covered(r.spans, 2000) for r in shared_spans(docs, windows, small, keep, most=50).collect()}
-        texts = [text.encode().split() if windows.words else text.encode() for _, text in rows]
-        places: dict[object, list[int]] = {}
-        for k, text in enumerate(texts):
-            for i in range(len(text) - windows.width + 1):
-                places.setdefault(tuple(text[i : i + windows.width]), []).append((k, i))
-        want = {}
-        for k, text in enumerate(texts):
-            for i in range(len(text) - windows.width + 1):
-                at = places[tuple(text[i : i + windows.width])]
-                if {"document": at[0][0] < k, "none": len(at) > 1, "first": at[0] < (k, i)}[keep]:
-                    want.setdefault(k, np.zeros(2000, bool))[i : i + windows.width] = True
-        assert want and got.keys() == want.keys() and all((got[k] == want[k]).all() for k in want)
+        same_as_window_by_window(rows, shared_spans(docs, windows, small, keep, most=50), windows, keep)
+
+
+def test_line_said_again_and_again_is_resolved_once(spark):
+    rows = [(k, " ".join([*prose(100 + k % 25, 30), *["So it goes on."] * 100, *prose(1000 + k, 30)])) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for windows, resolve, keep in (
+        (Windows(13, 5, True), substring_dedup._first_documents(13), "document"),
+        (Windows(80, 32, False), suffix_dedup._repeats(80), "none"),
+        (Windows(80, 32, False), suffix_dedup._repeats(80, keep_first=True), "first"),
+    ):
+
+        def few(frame, resolve=resolve):
+            assert frame["segment"].str.len().max() < 400
+            return resolve(frame)
+
+        same_as_window_by_window(rows, shared_spans(docs, windows, few, keep), windows, keep)
 
 
 def test_tasks_get_long_texts_in_small_batches(spark, tmp_path):

@@ -106,6 +106,25 @@ def _anchors(windows: Windows, across: bool):
     return anchors
 
 
+def parts_at_anchors(raws: Sequence[bytes], windows: Windows, found: pd.DataFrame) -> pd.DataFrame:
+    """``found`` with its long segments parted where their anchor stands, ``width`` windows or more apart.
+
+    Only a line that is repeated again and again makes a long segment.  Its parts
+    begin alike and are mostly equal, so they merge, whatever stands around the line.
+    """
+    long, parts = found["windows"] > windows.width, []
+    for text, some in found[long].groupby("text"):
+        hashes = run_hashes(windows.tokens([raws[text]])[0], windows.gram).view(np.int64)
+        for anchor, first, count in zip(some["anchor"], some["first"], some["windows"]):
+            start, end = first, first + count
+            for at in (first + np.flatnonzero(hashes[first:end] == anchor)).tolist():
+                if at - start >= windows.width or start == first < at:
+                    parts.append((text, anchor, start, at - start))
+                    start = at
+            parts.append((text, anchor, start, end - start))
+    return pd.concat([found[~long], pd.DataFrame(parts, columns=found.columns)], ignore_index=True) if parts else found
+
+
 def _cut(windows: Windows):
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -116,6 +135,7 @@ def _cut(windows: Windows):
                 salt, lists = mix(np.arange(1, len(raws) + 1, dtype=U)), wanted[at : at + len(raws)]
                 asked = np.concatenate(lists).astype(np.int64).view(U) ^ np.repeat(salt, [len(x) for x in lists])
                 found = found[np.isin(found["anchor"].to_numpy().view(U) ^ salt[found["text"]], asked)]
+                found = parts_at_anchors(raws, windows, found)
                 split = {i: raws[i].split() if windows.words else raws[i] for i in found["text"].unique()}
                 pieces = [split[t][a : a + n + windows.width - 1] for t, a, n in zip(found["text"], found["first"], found["windows"])]
                 yield pd.DataFrame(
