@@ -5,11 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from visalens.llm import decontamination, groups, html_extraction, language_id, near_dedup, neighbours, quality
-from visalens.llm import sentencepiece_lattice, substring_dedup, suffix_dedup, token_output
+from visalens.llm import sentencepiece_lattice, shared_passages, substring_dedup, suffix_dedup, token_output
 from visalens.llm.groups import components
 from visalens.llm.shared_passages import Windows, covered, shared_spans
 from visalens.llm.storage import table
@@ -440,6 +441,17 @@ def test_line_said_again_and_again_is_resolved_once(spark):
         same_as_window_by_window(rows, shared_spans(docs, windows, few, keep), windows, keep)
 
 
+@pytest.mark.parametrize("across", [True, False])
+def test_texts_with_a_common_line_are_not_compared_in_one_task(across):
+    line = " ".join(prose(50, 20))
+    texts = [" ".join([*prose(100 + k, 12), line, *prose(1000 + k, 12)]) for k in range(50)]
+    frame = pd.DataFrame({"doc_id": np.arange(1, 51), "text": texts})
+    found = pd.concat(shared_passages._anchors(Windows(13, 5, True), across)(iter([frame])))
+    often = found[found.duplicated("anchor", keep=False)]
+    assert often["anchor"].value_counts().max() == 50 and often["repeated"].all()
+    assert (found[found["apart"] == 0]["anchor"].value_counts() == 1).all() and not often.duplicated(["doc_id", "anchor"]).any()
+
+
 def test_tasks_get_long_texts_in_small_batches(spark, tmp_path):
     rows = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 50_000).alias("text"))
     rows.write.parquet(f"{tmp_path}/documents.parquet")

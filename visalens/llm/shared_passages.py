@@ -100,8 +100,12 @@ def _anchors(windows: Windows, across: bool):
                 repeated = found.duplicated(["text", "anchor"], keep=False)
                 if not across:
                     repeated |= holds_anchor_twice(raws, windows, found)
-                found = found.assign(repeated=repeated).sort_values("repeated", ascending=False).drop_duplicates(["text", "anchor"])
-                yield found[["anchor", "repeated"]].assign(doc_id=ids[first + found["text"].to_numpy()])
+                found = found.assign(repeated=repeated & (not across)).sort_values("repeated", ascending=False).drop_duplicates(["text", "anchor"])
+                doc_id = ids[first + found["text"].to_numpy()]
+                # Texts at hand that share an anchor need no further search.  One of them tells the other tasks.
+                later = found.duplicated("anchor").to_numpy()
+                often = found["repeated"] | found["anchor"].isin(found["anchor"][later])
+                yield pd.DataFrame({"doc_id": doc_id, "anchor": found["anchor"], "repeated": often, "apart": np.where(later, doc_id, 0)})
 
     return anchors
 
@@ -239,10 +243,10 @@ def shared_spans(
     """
     across = keep == "document"
     texts = docs.select("doc_id", "text")
-    by_anchor = Window.partitionBy("anchor").orderBy("doc_id")
+    by_anchor = Window.partitionBy("anchor", "apart").orderBy("doc_id")
     near = F.lag("doc_id").over(by_anchor).isNotNull() | F.lead("doc_id").over(by_anchor).isNotNull()
-    met = texts.mapInPandas(_anchors(windows, across), "doc_id long, anchor long, repeated boolean")
-    met = met.withColumn("shared", near if across else near | F.col("repeated")).filter("shared")
+    met = texts.mapInPandas(_anchors(windows, across), "doc_id long, anchor long, repeated boolean, apart long")
+    met = met.withColumn("shared", near | F.col("repeated")).filter("shared")
     asked = met.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
     found = texts.join(asked, "doc_id").mapInPandas(_cut(windows), "doc_id long, anchor long, first int, segment binary")
