@@ -22,34 +22,44 @@ from visalens.llm.token_hash import BYTE, U, run_hashes
 GRAM = 32
 
 
+def _keys(rank: np.ndarray, reach: int, length: int) -> np.ndarray:
+    """One number for every position that orders it by ``length`` bytes, out of its ``rank`` by ``reach`` bytes and those of later ones."""
+    bits, keys = len(rank).bit_length(), rank.astype(np.int64)
+    for step in range(reach, length, reach):
+        step = min(step, length - reach)
+        keys <<= bits
+        keys[:-step] |= rank[step:] + 1
+    return keys
+
+
 def prefix_ranks(data: np.ndarray, length: int) -> dict[int, np.ndarray]:
-    """For 1, 2, 4, ... and ``length`` bytes (at least 8) the rank of every position in the order of the bytes from it on.
+    """For growing numbers of bytes the rank of every position in the order of the bytes from it on.
 
-    Equal strings share a rank.  Ranks of twice as many bytes come from the ranks of two halves.
+    Equal strings share a rank.  As many ranks as fit into one number, mostly
+    three, give the next.  It ends where ``_keys`` reaches ``length`` (at least 8).
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(U)
     packed = padded[: len(data)]
     for k in range(1, 8):
         packed = (packed << U(8)) | padded[k : len(data) + k]
-    ranks = {1: packed >> U(56), 2: packed >> U(48), 4: packed >> U(32)}
-    reach, rank = 8, np.unique(packed, return_inverse=True)[1]
-    while reach < length:
-        ranks[reach] = rank
-        step = min(reach, length - reach)
-        after = np.zeros(len(rank), np.int64)
-        after[:-step] = rank[step:] + 1
-        rank = np.unique((rank << 32) | after, return_inverse=True)[1]
-        reach += step
-    return ranks | {length: rank}
+    ranks = {n: (packed >> U(64 - 8 * n)).astype(np.uint32) for n in (1, 2, 4)}
+    reach, keys, fit = 8, packed, 63 // len(data).bit_length()
+    while True:
+        ranks[reach] = np.unique(keys, return_inverse=True)[1].astype(np.int32)
+        if reach * fit >= length:
+            return ranks
+        keys = _keys(ranks[reach], reach, reach * fit)
+        reach *= fit
 
 
 def common_prefix(ranks: dict[int, np.ndarray], one: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
     """How many bytes from each position ``one`` on equal those from ``other`` on, at most ``length``."""
     found = np.zeros(len(one), np.int64)
-    last = len(ranks[1]) - 1
-    for reach in sorted((r for r in ranks if r & (r - 1) == 0), reverse=True):
-        rank = ranks[reach]
-        found += reach * (rank[np.minimum(one + found, last)] == rank[np.minimum(other + found, last)])
+    last, above = len(ranks[1]) - 1, length + 1
+    for reach in sorted(ranks, reverse=True):
+        for _ in range((above - 1) // reach):
+            found += reach * (ranks[reach][np.minimum(one + found, last)] == ranks[reach][np.minimum(other + found, last)])
+        above = reach
     return np.minimum(found, length)
 
 
@@ -79,10 +89,11 @@ def previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple
     previous or the next smaller position in suffix order.
     """
     ranks = prefix_ranks(data, length)
-    order = np.argsort(ranks[length][starts], kind="stable")
+    reach = max(ranks)
+    order = np.argsort(_keys(ranks[reach], reach, length)[starts], kind="stable").astype(np.int32)
     lengths, sources = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
     for near in (previous_smaller(order), len(order) - 1 - previous_smaller(order[::-1])[::-1]):
-        some = np.flatnonzero((near >= 0) & (near < len(order)))
+        some = np.flatnonzero((near >= 0) & (near < len(order)) & (lengths[order] < length))
         here, there = order[some], order[near[some]]
         common = common_prefix(ranks, starts[here], starts[there], length)
         longer = common > lengths[here]
