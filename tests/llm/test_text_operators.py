@@ -289,6 +289,14 @@ def test_nearest_neighbours_recall(spark):
     assert set(got) == set(range(0, 1500, 20)) and np.mean(hits) > 0.9
 
 
+def test_places_of_pivots_are_kept_small():
+    draw = np.random.default_rng(2)
+    for count, size in ((1, 1), (128, 1), (129, 2), (500, 2)):
+        orders = [draw.permutation(count).astype(np.int16) for _ in range(5)]
+        found = neighbours.places(pd.Series(orders))
+        assert found.itemsize == size and (found == np.argsort(orders, axis=1)).all()
+
+
 def test_packed_ids_come_back():
     draw = np.random.default_rng(1)
     cases = [np.array(c, np.uint64) for c in ([], [0], [2**64 - 1, 0, 2**60, 2**60 - 1, 5, 2**63])]

Nearest vectors: distances between pivot orders in small numbers (op6_nearest_neighbours)

Symptom: the tasks that search the inverted files need most of the query's CPU time, nearly all of it in Python.
Evidence: on 51,300 vectors they took 55 s, the next longest stage 3 s. Each query made wide copies of the file's pivot places, summed them across rows and built a table of its own.
Fix: places are kept in the smallest type that holds them, one row for each pivot, and summed row by row into one buffer; a file's results become one table. Same candidates, same products.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 288 -> 194 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 9697 -> 3627 s, shuffle 20.11 -> 20.11 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 62 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 247 -> 190 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -38,6 +38,15 @@ def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
 
+def places(orders: pd.Series) -> np.ndarray:
+    """For each order of the pivots the place of every pivot in it."""
+    orders = np.stack(orders)
+    count = orders.shape[1]
+    out = np.empty(orders.shape, np.min_scalar_type(-count))
+    np.put_along_axis(out, orders.astype(np.int64), np.arange(count, dtype=out.dtype)[None, :], axis=1)
+    return out
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 128, posted: int = 4, opened: int = 32, share: float = 0.2) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` vectors with the largest inner product, for each query.
 
@@ -78,16 +87,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = 128
         if len(queries) and len(file):
             file = file.sort_values("vec_id")
             ids, vectors = file["vec_id"].to_numpy(), np.stack(file["embedding"]).astype(float)
-            place = np.argsort(np.stack(file["pivots"]), axis=1).astype(np.int16)
-            most = max(10 * k, int(share * len(ids)))
-            for query, embedding, pivots in zip(queries["vec_id"], queries["embedding"], queries["pivots"]):
-                footrule = np.abs(place - np.argsort(pivots).astype(np.int16)).sum(axis=1)
+            # One row for each pivot, so that the distances are summed row by row.
+            place, asked = places(file["pivots"]).T.copy(), places(queries["pivots"])
+            most, apart = max(10 * k, int(share * len(ids))), np.empty_like(place)
+            distance = np.min_scalar_type(-(len(place) ** 2))
+            for query, embedding, own in zip(queries["vec_id"], queries["embedding"], asked):
+                np.subtract(place, own[:, None], out=apart)
+                footrule = np.abs(apart, out=apart).sum(axis=0, dtype=distance)
                 best = np.argsort(footrule, kind="stable")[: most + 1]
                 best = best[ids[best] != query]
-                score = (vectors[best] * np.asarray(embedding, float)).sum(axis=1)
+                score = (vectors.take(best, axis=0) * np.asarray(embedding, float)).sum(axis=1)
                 top = np.lexsort((ids[best], -score))[:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best[top]], "score": score[top]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found.append((np.full(len(top), query), ids[best[top]], score[top]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)) if found else ([], [], []))))
 
     group = ["file", "block", "query_block"]
     asks = asks.toDF(*asks.columns)  # new column identities: both sides stem from one table
