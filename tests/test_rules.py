@@ -125,3 +125,16 @@ def test_taxonomies_as_first_written(spark):
     assert langs["We use Go daily"] == 0 and langs["We use Go\n"] == 32
     skills = mapped(df, TX.encode("v", TX.SKILLS_AS_WRITTEN))
     assert skills["Hive"] == 278528 and skills["HBase"] == 0
+
+
+def test_patterns_look_for_a_letter_first_and_then_back(spark):
+    slow = [t.name for t in TX.LANGUAGES + TX.SKILLS + TX.DEGREES if t.pattern.startswith(("(", "[^", r"[\s", r"\A"))]
+    assert not slow
+    texts = {
+        "c": 0, "c,": 1, " c": 1, "xc ": 0, "c/c++": 3, "Go": 32, "go": 0, "xGo": 0, "Go,": 32, "golang": 32, "Gone": 0,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert {r.v: r.m for r in df.select("v", TX.encode("v", TX.LANGUAGES).alias("m")).collect()} == texts
+    texts = {"bs": 0, "bs ": 1, " b.s.": 1, "abs ": 0, "é bachelor’s/": 1, "ms": 0, "m.eng,": 2, "(ms": 2, "items ": 0, "bs ms.": 3}
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert {r.v: r.m for r in df.select("v", TX.encode("v", TX.DEGREES).alias("m")).collect()} == texts

@@ -8,6 +8,8 @@ array of names in bit order, so encoding and decoding can never disagree.
 
 Patterns apply to the lower-cased description unless ``on_original`` is set.
 ``^`` and ``$`` are written as ``\\A`` and ``\\z``: the ends of the whole text.
+A pattern begins with the letter it looks for and then looks back at what must
+stand before, as most places of a text are then passed over at the first letter.
 """
 
 from __future__ import annotations
@@ -31,12 +33,12 @@ class Tag:
 
 # Programming languages, bits 0-8.
 LANGUAGES = (
-    Tag("C", r"c/c\+\+|(\A|[\s,])c[\s,]|[\s,]c\z"),
+    Tag("C", r"c(/c\+\+|(?<![^\s,]c)[\s,]|(?<=[\s,]c)\z)"),
     Tag("C++", r"c\+\+"),
     Tag("Python", r"python"),
     Tag("Java", r"java(?!script)"),
     Tag("Javascript", r"javascript"),
-    Tag("Go", r"[Gg]o[Ll]ang|(\A|[\s,])Go([\s,]|\z)", on_original=True),
+    Tag("Go", r"[Gg]o([Ll]ang|(?<=Go)(?<![^\s,]Go)(?![^\s,]))", on_original=True),
     Tag("Scala", r"scala"),
     Tag("C#", r"c#"),
     Tag("SQL", r"sql"),
@@ -78,7 +80,7 @@ SKILLS = (
     Tag("Express.JS", r"express\.?js", BACK_END),
     Tag("Angular.JS", r"angular", FRONT_END),
     Tag("Vue.JS", r"vue", FRONT_END),
-    Tag("React.JS/React Native", r"react\.?js|react\s+native", FRONT_END),
+    Tag("React.JS/React Native", r"react(\.?js|\s+native)", FRONT_END),
     Tag("Pytorch", r"pytorch", DEEP_LEARNING),
     Tag("TensorFlow", r"tensorflow", DEEP_LEARNING),
     Tag("MXNet", r"mxnet", DEEP_LEARNING),
@@ -86,11 +88,11 @@ SKILLS = (
 
 # Degrees, bits 0-2.  A bachelor or master token must follow a non-letter
 # (or the start) and precede white space, ',', '.', '/' or the end.
-_BS = r"(b\.*[as]\.*|bachelor['’s]*)"
-_MS = r"(m\.*s\.*|m\.*eng|master['’s]*)"
+_BS = r"(\.*[as]\.*|achelor['’s]*)"
+_MS = r"(\.*s\.*|\.*eng|aster['’s]*)"
 DEGREES = (
-    Tag("BS", rf"(\A|[^a-z]){_BS}[\s,./]|[^a-z]{_BS}\z"),
-    Tag("MS", rf"(\A|[^a-z]){_MS}[\s,./]|[^a-z]{_MS}\z"),
+    Tag("BS", rf"b((?<![a-z]b){_BS}[\s,./]|(?<=[^a-z]b){_BS}\z)"),
+    Tag("MS", rf"m((?<![a-z]m){_MS}[\s,./]|(?<=[^a-z]m){_MS}\z)"),
     Tag("PHD", r"ph\.*d"),
 )
 
