@@ -25,6 +25,9 @@ def test_job_writes_and_reruns(spark, sf0001, name):
     if name == "approval_study":
         reports = [f for f in os.listdir(os.path.join(out, "approvals_by_language")) if f.endswith(".csv")]
         assert len(reports) == 1
+    if name == "skill_returns":
+        sums = spark.read.parquet(os.path.join(out, "petition_sums"))
+        assert sums.count() == sums.select("fiscal_year", "employer").distinct().count() > 0
 
 
 def test_every_query_is_named():

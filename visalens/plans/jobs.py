@@ -111,8 +111,12 @@ def salary_skill_study(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 def skill_returns(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Approvals and salaries of every language and skill side by side, from the raw tables to one CSV report."""
-    clean = cleaning.clean_petitions(tables.petitions_raw(spark, data_dir))
-    filings = cleaning.clean_salary_filings(tables.salary_filings(spark, data_dir))
+    # Summed and written per raw name: both totals then read few rows, and keys are made for names instead of petitions.
+    clean = petitions.after_2011(cleaning.clean_petitions(tables.petitions_raw(spark, data_dir)))
+    sums = [F.sum(c).alias(c) for c in ("initial_approvals", "initial_denials")]
+    clean = _write_and_read(clean.groupBy("fiscal_year", "employer").agg(*sums), _path(out_dir, "petition_sums"))
+    # Clean filings have salaries.  Said as a plain condition, it lets the median and the counts share one scan.
+    filings = cleaning.clean_salary_filings(tables.salary_filings(spark, data_dir)).filter("base_salary IS NOT NULL")
     prof = _write_and_read(profiles.job_profiles(tables.postings_raw(spark, data_dir)), _path(out_dir, "profiles"))
     by_language = studies.approvals_by_tag(petitions.employer_totals(clean, aliases=False), prof, studies.language_tags(), "language")
     by_skill = studies.approvals_by_tag(petitions.employer_totals(clean, aliases=True), prof, studies.skill_tags(), "skill", aliases=True)
